@@ -1,0 +1,12 @@
+"""Reference SQL of queries whose result plain SQL can state, used to test the Spark jobs."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL over the shop tables registered as views under their names."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
