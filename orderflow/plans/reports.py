@@ -228,3 +228,25 @@ def approx_line_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.approx_top_products(Shop(spark, base_dir).line_detail)
+
+
+# Customer linkage.
+def duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from orderflow.operators.linkage import duplicate_customers as duplicates
+
+    return duplicates(Shop(spark, base_dir).stg_customer)
+
+
+def household_linkage(spark: SparkSession, base_dir: str) -> DataFrame:
+    from orderflow.operators.linkage import household_linkage as households
+
+    return households(Shop(spark, base_dir).stg_customer)
+
+
+# Repeat buyers.
+def repeat_buyer_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the repeat-buyer model on the order history and score every ordering customer."""
+    from orderflow.operators.model import fit_repeat_buyer, score_customers
+
+    orders = Shop(spark, base_dir).order_detail
+    return score_customers(fit_repeat_buyer(orders), orders)
