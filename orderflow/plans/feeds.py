@@ -119,3 +119,21 @@ def parse_customer_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arriving_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.late_arriving_files(_outcomes(spark, base_dir))
+
+
+def order_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish snapshot-diff order changes to the orders topic and deliver them to the live feed.
+
+    The topic, the live feed table and the stream checkpoint live under
+    ``work_dir`` (default: a new folder under the checkpoint root).
+    """
+    from orderflow.streaming.changes import publish_changes, read_live_feed, replay_change_feed
+
+    work = work_dir or scratch_path(spark, "order-change-feed")
+    events = changes.capture_changes(
+        read_table(spark, base_dir, "orders_snapshot"), read_table(spark, base_dir, "raw_orders")
+    )
+    run_ms = _ms(datetime.now(timezone.utc))
+    publish_changes(events, f"{work}/topic", run_ms)
+    replay_change_feed(spark, f"{work}/topic", f"{work}/feed", f"{work}/checkpoint")
+    return read_live_feed(spark, f"{work}/feed").select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
