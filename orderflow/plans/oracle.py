@@ -22,7 +22,10 @@ def _expand(text: str) -> str:
     if not first.startswith(_INCLUDE):
         return text
     ctes = (_HERE / f"{first[len(_INCLUDE):].strip()}.cte").read_text().strip()
-    return f"WITH {ctes}\n{rest}"
+    body = rest.lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:
