@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.ranking import global_row_number, ntile_of_position
+from orderflow.operators.sequences import running_within_key
 
 
 def _money(c: str) -> F.Column:
@@ -233,27 +234,30 @@ def rfm_segments(clv: DataFrame, reference_date: str = RFM_REFERENCE_DATE) -> Da
 
 
 def customer_order_gaps(orders: DataFrame) -> DataFrame:
-    """Each order's number in its customer's history and days since the previous order."""
-    o = orders.where(F.col("customer_id").isNotNull() & F.col("created_date").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("created_date", "id")
-    prev = F.lag("created_date").over(w)
-    gap = (F.unix_micros(F.col("created_date").cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))) / 86400e6
-    return o.select(
-        "customer_id", "id", "created_date",
-        F.row_number().over(w).alias("order_number"),
-        gap.alias("days_since_previous"),
+    """Each order's number in its customer's history and days since the previous order.
+
+    Ordered per customer by a skew-safe segmented scan: a customer holding a large
+    share of all orders is spread over many tasks.
+    """
+    o = orders.where(F.col("customer_id").isNotNull() & F.col("created_date").isNotNull()).select(
+        "customer_id", "id", "created_date"
+    )
+    seq = running_within_key(o, "customer_id", ["created_date", "id"])
+    gap = (F.unix_micros(F.col("created_date").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))) / 86400e6
+    return seq.select(
+        "customer_id", "id", "created_date", F.col("_seq").alias("order_number"), gap.alias("days_since_previous")
     )
 
 
 def running_customer_spend(orders: DataFrame) -> DataFrame:
-    """Each customer's cumulative priced spend after every order."""
-    o = orders.where(F.col("customer_id").isNotNull() & F.col("created_date").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("created_date", "id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    """Each customer's cumulative priced spend after every order (skew-safe segmented scan)."""
+    o = orders.where(F.col("customer_id").isNotNull() & F.col("created_date").isNotNull()).select(
+        "customer_id", "id", "created_date", "cost", "cost_exact"
     )
-    return o.select(
+    seq = running_within_key(o, "customer_id", ["created_date", "id"], value="cost_exact")
+    return seq.select(
         "customer_id", "id", "created_date", "cost",
-        F.coalesce(F.sum("cost_exact").over(w), F.lit(0)).cast("double").alias("cumulative_spend"),
+        F.coalesce(F.col("_cum"), F.lit(0)).cast("double").alias("cumulative_spend"),
     )
 
 

@@ -147,3 +147,22 @@ def test_stg_order_lines_plan_parses_each_basket_once_without_shuffle(spark, sf0
     assert plan.count("from_json") == 2
     assert "Exchange hashpartitioning" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_running_within_key_spreads_a_hot_key(spark):
+    from orderflow.operators.sequences import running_within_key
+
+    # Made-up rows: key "hot" holds most rows, so it spans several range partitions.
+    rows = [("hot", i, float(i % 7) if i % 5 else None) for i in range(500)]
+    rows += [(f"k{i % 13}", i, float(i)) for i in range(120)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    got = {(r.k, r.t): (r._seq, r._prev, r._cum) for r in running_within_key(df, "k", ["t"], "v", partitions=7).collect()}
+    expected = {}
+    by_key: dict = {}
+    for k, t, v in sorted(rows):
+        prev = by_key.get(k)
+        n, last, total = prev if prev else (0, None, None)
+        total = total if v is None else (v if total is None else total + v)
+        expected[(k, t)] = (n + 1, last, total)
+        by_key[k] = (n + 1, t, total)
+    assert got == expected
