@@ -15,8 +15,6 @@ QUANTITY_TYPE = "decimal(10,0)"
 # Largest magnitude a decimal(10,2) price can hold is below this bound.
 PRICE_LIMIT = 10**8
 
-_NUMBER_SCHEMA = r"^(BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE)$"
-
 
 def variant_map(text: Column) -> Column:
     """Parse a JSON object into ``map<string, variant>``; null unless it is one object."""
@@ -29,7 +27,8 @@ def json_type(v: Column) -> Column:
 
 
 def is_json_number(v: Column) -> Column:
-    return json_type(v).rlike(_NUMBER_SCHEMA)
+    t = json_type(v)
+    return t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL(")
 
 
 def all_numbers(m: Column) -> Column:
@@ -38,13 +37,16 @@ def all_numbers(m: Column) -> Column:
 
 
 def last_key_wins(m: Column) -> Column:
-    """Drop every entry whose key occurs again later in the map (JSON: the last one counts)."""
+    """Drop every entry whose key occurs again later in the map (JSON: the last one counts).
+
+    Maps without a repeated key, the common case, are returned as they are.
+    """
     keys = F.map_keys(m)
     kept = F.filter(
         F.map_entries(m),
         lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), e["key"]),
     )
-    return F.map_from_entries(kept)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(F.map_from_entries(kept))
 
 
 def parse_basket(text: Column, value_type: str, what: str) -> Column:

@@ -243,7 +243,8 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
         "customer_id", "id", "created_date"
     )
     seq = running_within_key(o, "customer_id", ["created_date", "id"])
-    gap = (F.unix_micros(F.col("created_date").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))) / 86400e6
+    # Zone-less difference: no session time zone (and no daylight-saving shift) is involved.
+    gap = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("created_date")) / 86400e6
     return seq.select(
         "customer_id", "id", "created_date", F.col("_seq").alias("order_number"), gap.alias("days_since_previous")
     )
