@@ -55,11 +55,23 @@ def swap_partitions(spark: SparkSession, name: str, path: str, replaced: list[st
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
 
 
+def _partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """Partition values of the ``part=<value>`` folders under ``path`` (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{PARTITION}="
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    return sorted(unescape(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
 def write_version(df: DataFrame, path: str) -> list[str]:
     """Write ``df`` (with a ``part`` column) as a new partitioned folder; return its partition values."""
     df.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
-    written = df.sparkSession.read.schema(df.schema).parquet(path).select(PARTITION).distinct()
-    return sorted(r[0] for r in written.collect())
+    return _partition_folders(df.sparkSession, path)
 
 
 def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> str:
@@ -80,6 +92,5 @@ def replace_partitions(spark: SparkSession, name: str, df: DataFrame, parts: lis
     if not parts:
         return
     path = new_version_path(root, name)
-    rows = df.where(F.col(PARTITION).isin(parts))
-    written = write_version(rows, path) if not rows.isEmpty() else []
+    written = write_version(df.where(F.col(PARTITION).isin(parts)), path)
     swap_partitions(spark, name, path, parts, written)
