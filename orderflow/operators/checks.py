@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.states import US_STATE_CODES, is_accepted_state
+from orderflow.functions.states import US_STATE_CODES
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -151,6 +151,25 @@ def run_data_tests(relations: dict[str, DataFrame], tests=DATA_TESTS) -> DataFra
     )
 
 
-def accepted_state_flag(state) -> F.Column:
-    """True for an accepted state code, false otherwise (also for null)."""
-    return F.coalesce(is_accepted_state(state), F.lit(False))
+def enforce_primary_key(batch: DataFrame, target: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``batch`` into rows that may be appended to ``target`` and refused rows with a reason.
+
+    Refused: a null key part ('null_key'), a key that occurs more than once in the
+    batch ('repeated_key'), or a key already stored in ``target`` ('stored_key').
+    The stored check reads ``target``'s key columns filtered by the batch's keys.
+    """
+    from pyspark.sql import Window
+
+    from orderflow.operators.joins import semi_join_checked
+
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    keyed = batch.where(~null_key)
+    stored = semi_join_checked(target.select(*keys), keyed, keys).distinct().withColumn("_stored", F.lit(True))
+    counted = keyed.withColumn("_n", F.count("*").over(Window.partitionBy(*keys))).join(stored, on=keys, how="left")
+    reason = F.when(F.col("_n") > 1, F.lit("repeated_key")).when(F.col("_stored").isNotNull(), F.lit("stored_key"))
+    decided = counted.withColumn("reason", reason).drop("_n", "_stored")
+    accepted = decided.where(F.col("reason").isNull()).drop("reason")
+    refused = decided.where(F.col("reason").isNotNull()).unionByName(
+        batch.where(null_key).withColumn("reason", F.lit("null_key"))
+    )
+    return accepted, refused

@@ -42,3 +42,13 @@ class Tables:
         if name in SHOP_TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+PRODUCTS_CSV_SCHEMA = "product_id string, product_name string, price string, category string"
+
+
+def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The product catalogue from CSV files with a header line, every column as text."""
+    return spark.read.schema(PRODUCTS_CSV_SCHEMA).option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(path)

@@ -94,3 +94,31 @@ def replace_partitions(spark: SparkSession, name: str, df: DataFrame, parts: lis
     path = new_version_path(root, name)
     written = write_version(df.where(F.col(PARTITION).isin(parts)), path)
     swap_partitions(spark, name, path, parts, written)
+
+
+# Warehouse tables and their columns (besides the partition column), created empty when missing.
+WAREHOUSE_TABLES = {
+    "raw.orders": "id string, created_date string, customer_id string, order_products string, order_quantity string",
+    "raw.customer": "id string, created_time string, full_name string, salulation string, first_name string, "
+                    "last_name string, full_address string, street_number string, street_name string, city string, "
+                    "postcode string, state string",
+    "fact.customer": "id string, created_time timestamp_ntz, full_name string, salutation string, first_name string, "
+                     "last_name string, full_address string, street_number int, street_name string, city string, "
+                     "postcode string, state string",
+    "fact.orders": "id string, created_date timestamp_ntz, customer_id string, full_address string, "
+                   "street_number string, street_name string, city string, postcode string, state string, cost double",
+    "fact.order_line": "id string, created_date timestamp_ntz, customer_id string, product string, quantity int, "
+                       "value double",
+}
+
+
+def create_warehouse(spark: SparkSession, root: str) -> None:
+    """Create the raw and fact databases and their tables when missing; running it again changes nothing."""
+    for name, columns in WAREHOUSE_TABLES.items():
+        ensure_database(spark, name.split(".")[0], root)
+        if not table_exists(spark, name):
+            path = new_version_path(root, name)
+            spark.sql(
+                f"CREATE TABLE {name} ({columns}, {PARTITION} string) USING parquet PARTITIONED BY ({PARTITION}) "
+                f"LOCATION '{path}'"
+            )
