@@ -125,15 +125,18 @@ def order_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None =
     """Publish snapshot-diff order changes to the orders topic and deliver them to the live feed.
 
     The topic, the live feed table and the stream checkpoint live under
-    ``work_dir`` (default: a new folder under the checkpoint root).
+    ``work_dir`` (default: a new folder under the checkpoint root). The rows are
+    returned as delivered by this run, independent of later runs.
     """
-    from orderflow.streaming.changes import publish_changes, read_live_feed, replay_change_feed
+    from orderflow.streaming.changes import create_live_feed, publish_changes, read_live_feed, replay_change_feed
 
     work = work_dir or scratch_path(spark, "order-change-feed")
+    create_live_feed(spark, f"{work}/tables")
     events = changes.capture_changes(
         read_table(spark, base_dir, "orders_snapshot"), read_table(spark, base_dir, "raw_orders")
     )
     run_ms = _ms(datetime.now(timezone.utc))
     publish_changes(events, f"{work}/topic", run_ms)
-    replay_change_feed(spark, f"{work}/topic", f"{work}/feed", f"{work}/checkpoint")
-    return read_live_feed(spark, f"{work}/feed").select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
+    replay_change_feed(spark, f"{work}/topic", f"{work}/tables", f"{work}/checkpoint", files_per_batch=16)
+    delivered = read_live_feed(spark).select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
+    return delivered.checkpoint(eager=True)
