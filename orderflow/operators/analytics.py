@@ -1,6 +1,6 @@
 """Reports over the fact tables: revenue, customers, baskets, cohorts and rankings.
 
-Inputs are the fact frames of ``orderflow.plans.warehouse``: order lines carry
+Inputs are the detail frames of ``orderflow.plans.shop.Shop``: order lines carry
 their exact decimal ``line_total`` and orders their exact ``cost_exact`` next to
 the double columns, so every money sum is exact and independent of row order;
 it is cast to double last.
