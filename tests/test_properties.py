@@ -32,7 +32,7 @@ def _exact_quantile(values: list[float], q: float) -> float:
     return values[max(need, 1) - 1]
 
 
-def test_approx_quantiles_within_contract(spark, sf01):
+def test_approx_quantiles_within_stated_bounds(spark, sf01):
     shop = Shop(spark, sf01)
     got = {r.category: r for r in analytics.approx_line_value_quantiles(shop.line_detail, shop.stg_products).collect()}
     lines = analytics.with_category(shop.line_detail, shop.stg_products).select("category", "value").collect()
