@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(10,2)"
 QUANTITY_TYPE = "decimal(10,0)"
-# Largest magnitude a decimal(10,2) price can hold is below this bound.
-PRICE_LIMIT = 10**8
 
 
 def variant_map(text: Column) -> Column:
@@ -49,27 +47,6 @@ def last_key_wins(m: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(F.map_from_entries(kept))
 
 
-def parse_basket(text: Column, value_type: str, what: str) -> Column:
-    """Parse a basket text into a map of exact decimals (single expression form).
-
-    Null text gives a null map and ``{}`` an empty one. Rounding is half away from
-    zero. The last of repeated keys counts. Text that is not one JSON object of
-    numbers, or a value that does not fit ``value_type``, fails the job. Prefer
-    ``with_baskets``, which parses each text once.
-    """
-    return typed_basket(variant_map(text), text, value_type, what)
-
-
-def typed_basket(m: Column, text: Column, value_type: str, what: str) -> Column:
-    """Typed, last-key-wins map from an already parsed variant map ``m`` of ``text``."""
-    typed = F.transform_values(m, lambda k, v: v.try_cast(value_type))
-    fits = F.forall(F.map_values(typed), lambda x: x.isNotNull())
-    ok = m.isNotNull() & all_numbers(m) & fits
-    return F.when(text.isNull(), F.lit(None)).when(ok, last_key_wins(typed)).otherwise(
-        F.raise_error(F.concat(F.lit(f"invalid {what} basket: "), text))
-    )
-
-
 def _cast_values(m: Column, value_type: str) -> Column:
     return F.transform_values(m, lambda k, v: v.try_cast(value_type))
 

@@ -18,8 +18,3 @@ def normalise_text(c: Column) -> Column:
     Unicode lower case are both honoured by the JVM regex and ``lower``.
     """
     return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
-
-
-def utf8_length(c: Column) -> Column:
-    """Length of the text in UTF-8 bytes."""
-    return F.octet_length(c).cast("bigint")

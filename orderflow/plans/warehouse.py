@@ -8,7 +8,6 @@ new, changed or deleted keys. Refused keys and their rows go to quarantine table
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +101,3 @@ def merge_fact_tables(spark: SparkSession, shop: Shop, root: str) -> DataFrame:
         current.unpersist()
         report.append((spec.name, counts.get("insert", 0), counts.get("update", 0), counts.get("delete", 0)))
     return spark.createDataFrame(report, "table_name string, inserted bigint, updated bigint, deleted bigint")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
