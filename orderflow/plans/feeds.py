@@ -137,6 +137,6 @@ def order_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None =
     )
     run_ms = _ms(datetime.now(timezone.utc))
     publish_changes(events, f"{work}/topic", run_ms)
-    replay_change_feed(spark, f"{work}/topic", f"{work}/tables", f"{work}/checkpoint", files_per_batch=16)
+    replay_change_feed(spark, f"{work}/topic", f"{work}/tables", f"{work}/checkpoint")
     delivered = read_live_feed(spark).select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
     return delivered.checkpoint(eager=True)
