@@ -122,3 +122,21 @@ def create_warehouse(spark: SparkSession, root: str) -> None:
                 f"CREATE TABLE {name} ({columns}, {PARTITION} string) USING parquet PARTITIONED BY ({PARTITION}) "
                 f"LOCATION '{path}'"
             )
+
+
+def compact_batches(spark: SparkSession, name: str, root: str, keep_last: int = 10, prefix: str = "batch-") -> int:
+    """Fold all but the newest ``keep_last`` batch partitions of ``name`` into one partition.
+
+    Rows are unchanged. The newest batches stay separate, so a retried batch can
+    still replace its own partition. Returns the number of partitions folded.
+    """
+    batches = sorted(p for p in _partition_values(spark, name) if p.startswith(prefix))
+    old = batches[:-keep_last] if keep_last > 0 else batches
+    if len(old) < 2:
+        return 0
+    target = f"compacted-{uuid.uuid4().hex}"
+    rows = spark.table(name).where(F.col(PARTITION).isin(old)).withColumn(PARTITION, F.lit(target))
+    path = new_version_path(root, name)
+    written = write_version(rows, path)
+    swap_partitions(spark, name, path, old, written)
+    return len(old)

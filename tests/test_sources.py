@@ -43,3 +43,24 @@ def test_primary_key_gate(spark):
     assert sorted(tuple(r) for r in accepted.collect()) == [("a", 1)]
     assert sorted((r.v, r.reason) for r in refused.collect()) == [(2, "repeated_key"), (3, "repeated_key"),
                                                                   (4, "null_key"), (5, "stored_key")]
+
+
+def test_compaction_keeps_rows_and_folds_old_batches(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from orderflow.sources.warehouse import PARTITION, compact_batches, publish_table, replace_partitions
+
+    root = str(tmp_path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS feed LOCATION '{root}/feed.db'")
+    base = spark.createDataFrame([(0, "x")], "n int, v string").withColumn(PARTITION, F.lit("initial"))
+    publish_table(spark, "feed.compaction_probe", base, root)
+    for b in range(5):
+        part = f"batch-{b:09d}"
+        rows = spark.createDataFrame([(b, "a"), (b, "b")], "n int, v string").withColumn(PARTITION, F.lit(part))
+        replace_partitions(spark, "feed.compaction_probe", rows, [part], root)
+    before = sorted(tuple(r) for r in spark.table("feed.compaction_probe").drop(PARTITION).collect())
+    assert compact_batches(spark, "feed.compaction_probe", root, keep_last=2) == 3
+    after = sorted(tuple(r) for r in spark.table("feed.compaction_probe").drop(PARTITION).collect())
+    parts = [r[0] for r in spark.sql("SHOW PARTITIONS feed.compaction_probe").collect()]
+    assert after == before
+    assert len(parts) == 4 and sum(p.startswith("part=batch-") for p in parts) == 2
