@@ -136,3 +136,28 @@ def orders_detail(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every accepted order with its customer's address and its exact total cost."""
     return orders_detail(orders, customers).select(*FACT_ORDERS_COLUMNS)
+
+
+def conflicting_keys(df: DataFrame, key: str, compare: dict[str, Column] | None = None) -> DataFrame:
+    """Keys with two or more different rows: the number of distinct rows and the columns that differ.
+
+    Columns in ``compare`` are compared through the given form (for maps, their
+    sorted entries). Exact repeats count once; null differs from any value.
+    """
+    compare = compare or {}
+    cols = [c for c in df.columns if c != key]
+    forms = [compare.get(c, F.col(c)).alias(c) for c in cols]
+    rows = df.where(F.col(key).isNotNull()).select(key, *forms).distinct()
+    aggs = [F.count("*").alias("versions")]
+    for c in cols:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    stats = rows.groupBy(key).agg(*aggs).where(F.col("versions") > 1)
+    differs = [
+        F.when((F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("versions"))),
+               F.lit(c))
+        for c in cols
+    ]
+    return stats.select(
+        F.col(key).alias("key"), "versions",
+        F.array_sort(F.filter(F.array(*differs), lambda x: x.isNotNull())).alias("differing_columns"),
+    )

@@ -250,3 +250,18 @@ def repeat_buyer_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     orders = Shop(spark, base_dir).order_detail
     return score_customers(fit_repeat_buyer(orders), orders)
+
+
+def refused_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys the fact build refuses: customer and order ids with conflicting staged rows, and what differs."""
+    from orderflow.operators.facts import conflicting_keys, sorted_entries
+
+    shop = Shop(spark, base_dir)
+    customers = conflicting_keys(shop.stg_customer, "customer_id").select(
+        F.lit("fact.customer").alias("table_name"), "key", "versions", "differing_columns"
+    )
+    maps = {c: sorted_entries(F.col(c)) for c in ("order_products", "order_quantity")}
+    orders = conflicting_keys(shop.stg_orders, "order_id", maps).select(
+        F.lit("fact.orders").alias("table_name"), "key", "versions", "differing_columns"
+    )
+    return customers.unionByName(orders)

@@ -166,3 +166,13 @@ def test_running_within_key_spreads_a_hot_key(spark):
         expected[(k, t)] = (n + 1, last, total)
         by_key[k] = (n + 1, t, total)
     assert got == expected
+
+
+def test_refused_fact_keys_are_the_refused_keys(spark, odd):
+    got = reports.refused_fact_keys(spark, odd).collect()
+    shop = Shop(spark, odd)
+    refused_customers = {r.customer_id for r in shop.customers.refused.select("customer_id").distinct().collect()}
+    refused_orders = {r.order_id for r in shop.orders.refused.select("order_id").distinct().collect()}
+    assert {r.key for r in got if r.table_name == "fact.customer"} == refused_customers
+    assert {r.key for r in got if r.table_name == "fact.orders"} == refused_orders
+    assert all(r.versions >= 2 and r.differing_columns for r in got)
