@@ -140,3 +140,8 @@ def order_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None =
     replay_change_feed(spark, f"{work}/topic", f"{work}/tables", f"{work}/checkpoint")
     delivered = read_live_feed(spark).select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
     return delivered.checkpoint(eager=True)
+
+
+def landing_outcomes_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, bytes and outcomes per landing day (UTC) and entity, without loading anything."""
+    return landing.landing_outcomes_daily(_outcomes(spark, base_dir))
