@@ -16,14 +16,14 @@ READ_ONLY_JOBS = [
         "top_customers_by_spend", "top_products_per_month", "basket_size_distribution", "orders_by_weekday_hour",
         "customer_growth_monthly", "product_pair_affinity", "cohort_retention", "product_rolling_7d_units",
         "state_month_revenue_cube", "cart_build_time", "approx_distinct_customers_daily",
-        "approx_line_value_quantiles", "approx_top_products", "duplicate_customers",
+        "approx_line_value_quantiles", "approx_top_products", "duplicate_customers", "refused_fact_keys",
     )
 ] + [
     getattr(feeds, n) for n in (
         "split_names", "split_addresses", "pack_baskets", "read_change_feed", "capture_changes",
         "apply_order_changes", "orders_as_of", "changes_per_order", "change_feed_lag", "change_feed_offset_gaps",
         "order_customer_reassignments", "scan_landing_files", "reject_malformed_files", "parse_order_files",
-        "parse_customer_files", "late_arriving_files",
+        "parse_customer_files", "late_arriving_files", "landing_outcomes_daily",
     )
 ]
 

@@ -11,6 +11,7 @@ from orderflow.plans import feeds, reports
 JOBS = (
     reports.customer_order_gaps, reports.daily_revenue, reports.orders_by_weekday_hour, reports.cart_build_time,
     feeds.late_arriving_files, feeds.change_feed_lag, feeds.changes_per_order, feeds.orders_as_of,
+    feeds.landing_outcomes_daily,
 )
 
 
