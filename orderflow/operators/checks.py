@@ -158,11 +158,11 @@ def enforce_primary_key(batch: DataFrame, target: DataFrame, keys: list[str]) ->
     batch ('repeated_key'), or a key already stored in ``target`` ('stored_key').
     The stored check reads ``target``'s key columns filtered by the batch's keys.
     """
-    from orderflow.operators.joins import semi_join_checked
+    from orderflow.operators.joins import semi_join_filtered
 
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     keyed = batch.where(~null_key)
-    stored = semi_join_checked(target.select(*keys), keyed, keys).distinct().withColumn("_stored", F.lit(True))
+    stored = semi_join_filtered(target.select(*keys), keyed, keys).distinct().withColumn("_stored", F.lit(True))
     per_key = keyed.groupBy(*keys).agg(F.count("*").alias("_n"))
     counted = keyed.join(per_key, on=keys).join(stored, on=keys, how="left")
     reason = F.when(F.col("_n") > 1, F.lit("repeated_key")).when(F.col("_stored").isNotNull(), F.lit("stored_key"))

@@ -1,21 +1,22 @@
-"""Joins whose small side is broadcast only after its size has been checked."""
+"""Joins that filter a wide table by keys before shuffling it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a key set is broadcast: about 100 MB of 40-byte text keys.
-BROADCAST_ROW_LIMIT = 2_500_000
+# Hash slots of the broadcast filter: at most this many 8-byte numbers, whatever the keys' number and length.
+FILTER_SLOTS = 1 << 20
 
 
-def semi_join_checked(big: DataFrame, small: DataFrame, on: list[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``big`` whose ``on`` values occur in ``small``.
+def semi_join_filtered(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``big`` whose ``on`` values occur in ``keys``.
 
-    ``small`` is counted first: within ``limit`` rows it is broadcast and ``big``
-    is filtered where it is read, without a shuffle; beyond that both sides are
-    shuffled on the keys.
+    The hash slots that the keys fall into are broadcast, a table of fixed greatest
+    size, and drop most other rows where ``big`` is read. What passes is joined with
+    the keys themselves, so the result is exact however many keys there are.
     """
-    keys = small.select(*on).distinct()
-    side = F.broadcast(keys) if keys.count() <= limit else keys
-    return big.join(side, on=on, how="left_semi")
+    slot = F.pmod(F.xxhash64(*on), F.lit(FILTER_SLOTS)).alias("_slot")
+    slots = keys.select(slot).distinct()
+    near = big.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+    return near.join(keys.select(*on).distinct(), on, "left_semi")

@@ -2,10 +2,7 @@
 
 Neither job enumerates pairs of customers. Customers sharing a key (a normalised
 name and address, an address, or a name with a postcode) are linked through the
-key itself: a bipartite graph of customers and keys. Households are its
-connected components, found by alternating min-label propagation between the two
-sides; each round is two grouped aggregations with map-side combining, so a key
-shared by a large share of customers never sits whole in one task.
+key's smallest customer id. Households are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import normalise_text
-from orderflow.session import checkpoint_root
+from orderflow.operators.components import connected_components
 
 
 def duplicate_customers(stg_customer_df: DataFrame) -> DataFrame:
@@ -46,39 +43,18 @@ def household_edges(stg_customer_df: DataFrame) -> DataFrame:
     return by_address.unionByName(by_name).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's component in a node-key bipartite graph.
+def household_linkage(stg_customer_df: DataFrame) -> DataFrame:
+    """Household of every customer id: its connected component and the component size.
 
-    ``nodes``: column ``customer_id``. ``edges``: ``customer_id``, ``key``. Labels
-    start as the node's own id; each round a key takes the smallest label of its
-    nodes and a node the smallest label of its keys (and itself). The loop ends
-    when no label changes, which takes about the component diameter in rounds.
-    Lineage is cut with reliable checkpoints in the shared checkpoint folder.
+    Customers sharing a key are all linked to the key's smallest customer id, one
+    edge each, so a key shared by many customers adds no pairs.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).distinct()
-    edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, on="customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, on="key").groupBy("customer_id").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, on="customer_id", how="left").select(
-            "customer_id",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def household_linkage(stg_customer_df: DataFrame) -> DataFrame:
-    """Household of every customer id: its connected component and the component size."""
     nodes = stg_customer_df.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    labels = connected_components(nodes, household_edges(stg_customer_df))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("household_size"))
-    return labels.join(sizes, on="label").select(
-        "customer_id", F.col("label").alias("household_id"), "household_size"
+    shared = household_edges(stg_customer_df)
+    first = shared.groupBy("key").agg(F.min("customer_id").alias("first_id"))
+    components = connected_components(shared.join(first, on="key").select("customer_id", "first_id"))
+    labels = nodes.join(components.withColumnRenamed("node", "customer_id"), on="customer_id", how="left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("household_id")
     )
+    sizes = labels.groupBy("household_id").agg(F.count("*").alias("household_size"))
+    return labels.join(sizes, on="household_id").select("customer_id", "household_id", "household_size")
