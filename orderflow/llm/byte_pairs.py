@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,37 +33,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int], spelled: dict[int, bytes]) -> list[list[int]]:
-    """Token ids of many words at once.
+def token_pairs(ranks: dict[bytes, int]) -> dict[int, int]:
+    """Rank of what two neighbouring tokens merge into, by both ids in one number."""
+    pairs = {}
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            left, right = ranks.get(token[:i]), ranks.get(token[i:])
+            if left is not None and right is not None:
+                pairs[left << 32 | right] = rank
+    return pairs
+
+
+def replay_merges(words: list[bytes], ranks: dict[bytes, int], pairs: dict[int, int]) -> list[list[int]]:
+    """Token ids of many words at once; ``pairs`` as from token_pairs.
 
     An index leads from each pair of neighbouring tokens (by the rank of what they
     merge into) to its positions in all words. The pair of lowest rank is merged
     everywhere, from left to right, and only the pairs next to a merge are indexed
     anew. A merge that gives rise to a pair of lower rank interrupts its own round.
     """
-    tokens = [ranks[word[i : i + 1]] for word in words for i in range(len(word))]
-    starts = [0]
-    for word in words:
-        starts.append(starts[-1] + len(word))
+    single = [ranks[bytes([byte])] for byte in range(256)]
+    tokens = [single[byte] for byte in b"".join(words)]
+    ends = list(accumulate(map(len, words)))
     after = list(range(1, len(tokens) + 1))
     before = list(range(-1, len(tokens) - 1))
-    for start, end in zip(starts, starts[1:]):
-        if start < end:
-            before[start] = after[end - 1] = -1
-    merged: list[int | None] = [None] * len(tokens)
+    merged = [pairs.get(left << 32 | right) for left, right in zip(tokens, tokens[1:])] + [None]
+    for end in ends:
+        after[end - 1], merged[end - 1] = -1, None
+        if end < len(tokens):
+            before[end] = -1
     positions: dict[int, list[int]] = defaultdict(list)
-    queue: list[int] = []
-
-    def index(left: int) -> None:
-        right = after[left]
-        rank = merged[left] = None if right < 0 else ranks.get(spelled[tokens[left]] + spelled[tokens[right]])
+    for left, rank in enumerate(merged):
         if rank is not None:
-            if rank not in positions:
-                heappush(queue, rank)
             positions[rank].append(left)
+    queue = sorted(positions)
 
-    for left in range(len(tokens)):
-        index(left)
     while queue:
         rank = heappop(queue)
         places = sorted(positions.pop(rank))
@@ -74,16 +80,21 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int], spelled: dict[int
                 break
             right = after[left]
             tokens[left], merged[right] = rank, None
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-            index(left)
-            if before[left] >= 0:
-                index(before[left])
+            last = after[left] = after[right]
+            if last >= 0:
+                before[last] = left
+            for at, following in ((left, last), (before[left], left)):
+                if at < 0:
+                    continue
+                new = merged[at] = pairs.get(tokens[at] << 32 | tokens[following]) if following >= 0 else None
+                if new is not None:
+                    if new not in positions:
+                        heappush(queue, new)
+                    positions[new].append(at)
 
     encoded = []
-    for start, end in zip(starts, starts[1:]):
-        ids, at = [], start if start < end else -1
+    for at in [0, *ends[:-1]] if words else []:
+        ids = []
         while at >= 0:
             ids.append(tokens[at])
             at = after[at]
@@ -96,7 +107,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.spelled = {rank: token for token, rank in ranks.items()}
+        self.pairs = token_pairs(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
 
@@ -105,13 +116,13 @@ class Encoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         pieces = [self.split(text) for text in texts]
-        new = {piece for words in pieces for piece in words if piece not in self.known}
-        spelled = {piece: piece.encode() for piece in new}
-        split = [piece for piece in new if spelled[piece] not in self.ranks]
-        for piece in new.difference(split):
-            self.known[piece] = np.int32(self.ranks[spelled[piece]]).tobytes()
-        for piece, ids in zip(split, replay_merges([spelled[piece] for piece in split], self.ranks, self.spelled)):
-            self.known[piece] = np.array(ids, np.int32).tobytes()
+        new = list({piece for words in pieces for piece in words if piece not in self.known})
+        spelled = [piece.encode() for piece in new]
+        # A piece that is a token itself needs no merges, even if none would lead to it.
+        whole = [self.ranks.get(word) for word in spelled]
+        replayed = iter(replay_merges([w for w, rank in zip(spelled, whole) if rank is None], self.ranks, self.pairs))
+        for piece, rank in zip(new, whole):
+            self.known[piece] = array("i", next(replayed) if rank is None else (rank,)).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
     def texts(self, texts: Iterator[str]) -> Iterator[bytes]:
@@ -144,7 +155,9 @@ class BytePairs:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spelled = {rank: token for token, rank in ranks.value.items()}
             for batch in batches:
-                yield pa.array([b"".join([spelled[i] for i in ids.as_py()]) for ids in batch], pa.binary())
+                ids, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+                texts = (b"".join(map(spelled.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:]))
+                yield pa.array(texts, pa.binary())
 
         self._encode, self._decode = encode, decode
 
