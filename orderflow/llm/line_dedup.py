@@ -79,8 +79,10 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(COUNT_SLOTS, np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                np.add.at(total, (hashes.of(text) & np.uint64(COUNT_SLOTS - 1)).astype(np.int64), 1)
+            texts = batch.column("text").to_pylist()
+            for i in range(0, len(texts), BLOCK_TEXTS):
+                values = hashes.of(b" ".join(texts[i : i + BLOCK_TEXTS]))
+                total += np.bincount((values & np.uint64(COUNT_SLOTS - 1)).astype(np.int64), minlength=COUNT_SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
 
@@ -115,6 +117,15 @@ def _similar(x: str, y: str, percent: int) -> Column:
     return (left >= needed) & (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differ <= a + b - 2 * needed)
 
 
+def _pairs(later: DataFrame, earlier: DataFrame, percent: int, wanted: Column | bool = True) -> DataFrame:
+    """Places (later, earlier) of lines that meet under a word and may be similar."""
+    def line(side: str) -> Column:
+        return F.struct(F.col(f"{side}.doc_id"), F.col(f"{side}.line_no"))
+
+    meet = (F.col("x.word") == F.col("y.word")) & (line("x") > line("y")) & _similar("x", "y", percent) & wanted
+    return later.alias("x").join(earlier.alias("y"), meet).select(line("x").alias("later"), line("y").alias("earlier"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Of pairs (later, earlier) of line places, the later lines that reach the similarity on their full sets."""
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,33 +152,23 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     Lines are compared as sets of lower-cased words. Two sets with a Jaccard
     similarity of ``percent`` / 100 share one of their rarest words, so lines meet
     under those words only. Each line is first compared with the earliest line under
-    each of its words; what remains is compared with all earlier lines there. Of a
-    large group of variants most are settled by the first step.
+    the two commonest of them, which settles most lines of a large group of variants;
+    what remains is compared with all earlier lines under all of them.
     """
     counts = texts.sparkSession.sparkContext.broadcast(word_counts(texts))
     lines = distinct_lines(texts, counts, percent)
 
-    def listed(lines: DataFrame) -> DataFrame:
-        place = F.struct("doc_id", "line_no").alias("line")
-        return lines.select(place, "size", "parity", F.posexplode("rarest").alias("place", "word"))
-
-    words = listed(lines)
-    earliest = words.groupBy("word").agg(F.min(F.struct("line", "size", "parity", "place")).alias("y"), F.count("*").alias("n"))
-    earliest = earliest.where("n > 1").select("word", "y.*")
-    x, y = words.alias("x"), earliest.alias("y")
-    later = (F.col("x.word") == F.col("y.word")) & (F.col("x.line") > F.col("y.line"))
-    pairs = x.join(y, later & _similar("x", "y", percent)).select(
-        F.col("x.line").alias("later"), F.col("y.line").alias("earlier"))
-    settled = _confirmed(pairs, texts, percent)
-
-    words = listed(lines.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line_no"], "left")
-                   .select("doc_id", "line_no", "parity", "rarest", F.when(F.col("settled"), -F.col("size"))
-                           .otherwise(F.col("size")).alias("size")))
-    words = words.select("line", F.abs("size").alias("size"), "parity", "place", "word", (F.col("size") < 0).alias("settled"))
-    x, y = words.alias("x"), words.alias("y")
-    later = (F.col("x.word") == F.col("y.word")) & ~F.col("x.settled") & (F.col("x.line") > F.col("y.line"))
-    pairs = x.join(y, later & _similar("x", "y", percent)).select(
-        F.col("x.line").alias("later"), F.col("y.line").alias("earlier"))
+    sketch = [F.col(c) for c in ("doc_id", "line_no", "size", "parity")]
+    place = F.size("rarest") - 1
+    last = lines.select(*sketch, F.explode(F.array_distinct(F.array(place, F.greatest(place - 1, F.lit(0))))).alias("place"),
+                        "rarest").withColumn("word", F.get("rarest", F.col("place"))).drop("rarest")
+    earliest = last.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "size", "parity", "place")).alias("y"),
+                                        F.count("*").alias("n")).where("n > 1").select("word", "y.*")
+    settled = _confirmed(_pairs(last, earliest, percent), texts, percent)
+
+    marked = lines.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line_no"], "left")
+    words = marked.select(*sketch, "settled", F.posexplode("rarest").alias("place", "word"))
+    pairs = _pairs(words, words, percent, F.col("x.settled").isNull())
     similar = settled.unionByName(_confirmed(pairs, texts, percent))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
