@@ -14,9 +14,32 @@ PRICE_TYPE = "decimal(10,2)"
 QUANTITY_TYPE = "decimal(10,0)"
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def whole_json(text: Column, schema: str) -> Column:
+    """Parse a text that is one JSON object and nothing else as ``schema``; null for any other text.
+
+    A JSON reader stops after the first value. Here the text stands in an array
+    before an end marker, which is read only if the text is exactly one value.
+    """
+    length = F.length(text)
+    marked = F.concat(F.lit("["), text, F.lit(',{"end":'), length.cast("string"), F.lit("}]"))
+    both = F.from_json(marked, f"array<struct<{schema},end:int>>", STRICT)
+    return F.transform(F.array(both), lambda x: F.when((F.size(x) == 2) & (F.get(x, F.lit(1))["end"] == length), F.get(x, F.lit(0))))[0]
+
+
 def variant_map(text: Column) -> Column:
-    """Parse a JSON object into ``map<string, variant>``; null unless it is one object."""
-    return F.from_json(text, "map<string,variant>")
+    """Parse a text that is one JSON object into ``map<string, variant>``; null for any other text."""
+    length = F.length(text)
+    marked = F.concat(F.lit("["), text, F.lit(',{"end":'), length.cast("string"), F.lit("}]"))
+    both = F.from_json(marked, "array<map<string,variant>>", STRICT)
+
+    def first(values: Column) -> Column:
+        end = F.try_element_at(F.get(values, F.lit(1)), F.lit("end")).try_cast("int")
+        return F.when((F.size(values) == 2) & (end == length), F.get(values, F.lit(0)))
+
+    return F.transform(F.array(both), first)[0]
 
 
 def json_type(v: Column) -> Column:

@@ -8,11 +8,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators import changes, documents, landing
 from orderflow.sources.documents import read_customer_documents, read_order_documents, write_documents
 from orderflow.sources.tables import read_table
-from orderflow.session import scratch_path
+from orderflow.session import checkpoint_root, scratch_path
 
 # Moment at which orders_as_of reconstructs the orders: 2026-06-01 00:00:00 UTC.
 ORDERS_AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -125,20 +126,19 @@ def order_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None =
     """Publish snapshot-diff order changes to the orders topic and deliver them to the live feed.
 
     The topic, the live feed table and the stream checkpoint live under
-    ``work_dir`` (default: a new folder under the checkpoint root). The rows are
-    returned as delivered by this run, independent of later runs.
+    ``work_dir`` (default: a folder under the checkpoint root). Each run appends to
+    them; the rows returned are those of this run.
     """
-    from orderflow.streaming.changes import create_live_feed, publish_changes, read_live_feed, replay_change_feed
+    from orderflow.streaming.changes import publish_changes, read_live_feed, replay_change_feed
 
-    work = work_dir or scratch_path(spark, "order-change-feed")
-    create_live_feed(spark, f"{work}/tables")
+    work = work_dir or f"{checkpoint_root(spark)}/order-change-feed"
     events = changes.capture_changes(
         read_table(spark, base_dir, "orders_snapshot"), read_table(spark, base_dir, "raw_orders")
     )
     run_ms = _ms(datetime.now(timezone.utc))
     publish_changes(events, f"{work}/topic", run_ms)
     replay_change_feed(spark, f"{work}/topic", f"{work}/tables", f"{work}/checkpoint")
-    delivered = read_live_feed(spark).select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
+    delivered = read_live_feed(spark).where(F.col("ts_ms") == run_ms).select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
     return delivered.checkpoint(eager=True)
 
 

@@ -10,6 +10,7 @@ Folders no longer referenced can be removed by a separate retention job.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,29 @@ def _partition_values(spark: SparkSession, name: str) -> list[str]:
 
 
 def swap_partitions(spark: SparkSession, name: str, path: str, replaced: list[str], written: list[str]) -> None:
-    """Re-point partitions: drop ``replaced`` (metadata only), add ``written`` from ``path``."""
+    """Re-point partitions to the folders under ``path``; metadata only.
+
+    A partition that exists is moved to its new folder in one statement, so its rows
+    are the old or the new ones at any time. New partitions are added before old
+    ones that have no successor are dropped: a stop in between never loses rows, and
+    running the same job again completes the switch.
+    """
     existing = set(_partition_values(spark, name))
-    drop = [p for p in replaced if p in existing]
-    if drop:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_spec(p) for p in drop)}")
-    if written:
-        adds = " ".join(f"{_spec(p)} LOCATION '{path}/{PARTITION}={p}'" for p in written)
+    added = [p for p in written if p not in existing]
+    if added:
+        adds = " ".join(f"{_spec(p)} LOCATION '{path}/{PARTITION}={p}'" for p in added)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
+    for p in existing.intersection(written):
+        spark.sql(f"ALTER TABLE {name} {_spec(p)} SET LOCATION '{path}/{PARTITION}={p}'")
+    gone = [p for p in replaced if p in existing and p not in written]
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_spec(p) for p in gone)}")
+    spark.catalog.refreshTable(name)
+
+
+def stream_partition(checkpoint_dir: str, batch_id: int) -> str:
+    """Partition of one micro-batch: the same when it is retried, another for a stream with another checkpoint."""
+    return f"batch-{zlib.crc32(checkpoint_dir.encode()):08x}-{batch_id:09d}"
 
 
 def _partition_folders(spark: SparkSession, path: str) -> list[str]:
