@@ -35,9 +35,9 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 
 
 def revenue_by_product(lines: DataFrame) -> DataFrame:
-    """Volume and revenue per exact product name."""
+    """Volume and revenue per exact product name; an order has one line per product, so lines count its orders."""
     return lines.groupBy("product").agg(
-        F.count_distinct("id").alias("orders"),
+        F.count("id").alias("orders"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
         _money("line_total").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
