@@ -108,8 +108,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     Returns doc_id, n_shingles (size of the document's set), component_id (the
     smallest doc_id reachable over links) and kept (whether that is the document
     itself). A text of fewer than five words is one shingle; one without words is
-    linked with nothing. Rows without a doc_id take no part; a repeated doc_id
-    counts once, with the text that sorts first.
+    linked with nothing. Rows without a doc_id take no part. A repeated doc_id
+    gives one row; if its texts differ, the row describes one of them.
 
     Documents with equal sets are one node from the start. Within a band's group
     every member is first compared with the smallest doc_id only; the components
