@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.words import WordHashes, combine, text_bytes
+from orderflow.llm.words import combine, text_bytes, word_hashes
 from orderflow.operators.joins import filter_near, semi_join_filtered
-from orderflow.session import checkpoint_root
+from orderflow.session import scratch_path
 from orderflow.sources.tables import read_table
 
 # Words are ordered by how often their slot occurs; a fixed number of slots keeps the table of counts small.
@@ -23,34 +22,41 @@ MIN_WORDS = 3
 BLOCK_TEXTS = 200
 
 
+def word_sets(text: bytes, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of each line as hashes, and their lines' numbers; by ``counts`` in each line, if given."""
+    values, starts = word_hashes(text)
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), starts).astype(np.int64)
+    place = line if counts is None else line << 32 | np.minimum(counts[_slots(values)], (1 << 32) - 1)
+    order = np.lexsort((values, place))
+    values, line = values[order], line[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (line[1:] != line[:-1])
+    return values[new], line[new]
+
+
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (values & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
+
+
 class Lines:
     """The lines of some texts as sets of word hashes, in one array sorted by line."""
 
-    def __init__(self, ids: list, texts: list[bytes], hashes: WordHashes, counts: np.ndarray | None = None):
-        split = [text.lower().split(b"\n") for text in texts]
-        words = [line.split() for line in chain.from_iterable(split)]
-        values = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint64)
-        line = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-        slots = (values & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
-        order = np.lexsort((values, line) if counts is None else (values, counts[slots], line))
-        values, line = values[order], line[order]
-        new = np.ones(len(values), bool)
-        new[1:] = (values[1:] != values[:-1]) | (line[1:] != line[:-1])
-        self.values, line = values[new], line[new]
-        self.sizes = np.bincount(line, minlength=len(words))
+    def __init__(self, ids: list, texts: list[bytes], counts: np.ndarray | None = None):
+        lengths = np.fromiter((text.count(b"\n") + 1 for text in texts), np.int64, len(texts))
+        self.values, line = word_sets(b"\n".join(texts), counts)
+        self.sizes = np.bincount(line, minlength=lengths.sum())
         used = np.flatnonzero(self.sizes >= MIN_WORDS)
-        self.starts, self.sizes, self.used = (np.cumsum(self.sizes) - self.sizes)[used], self.sizes[used], used
-        lengths = np.fromiter(map(len, split), np.int64, len(split))
+        self.starts, self.sizes = (np.cumsum(self.sizes) - self.sizes)[used], self.sizes[used]
         self.doc_ids = pa.array(ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(ids)), lengths)[used]))
-        self.line_nos = (np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths))[used]
+        self.line_nos = used - np.repeat(np.cumsum(lengths) - lengths, lengths)[used]
 
     def keys(self) -> np.ndarray:
         """A hash of each line's set of words."""
         return self._reduced(np.add, combine([self.values], 1)) ^ self.sizes
 
     def parities(self) -> np.ndarray:
-        """Each set as 32 bits, each the parity of the words that fall on it."""
-        return self._reduced(np.bitwise_xor, np.uint64(1) << (self.values >> np.uint64(59)))
+        """Each set as 64 bits, each the parity of the words that fall on it."""
+        return self._reduced(np.bitwise_xor, np.uint64(1) << (self.values >> np.uint64(58)))
 
     def _reduced(self, function: np.ufunc, values: np.ndarray) -> np.ndarray:
         """One value for each line from those of its words."""
@@ -67,22 +73,27 @@ class Lines:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], counts: np.ndarray | None = None) -> Iterator[Lines]:
-    hashes = WordHashes()
     for batch in batches:
         for i in range(0, batch.num_rows, BLOCK_TEXTS):
             part = batch.slice(i, BLOCK_TEXTS)
-            yield Lines(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), hashes, counts)
+            yield Lines(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), counts)
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written as Parquet and read again: later steps know their size and can share their shuffles."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def word_counts(texts: DataFrame) -> np.ndarray:
     """How often the words of each slot occur in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(COUNT_SLOTS, np.int64)
+        total = np.zeros(COUNT_SLOTS, np.int64)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for i in range(0, len(texts), BLOCK_TEXTS):
-                values = hashes.of(b" ".join(texts[i : i + BLOCK_TEXTS]))
-                total += np.bincount((values & np.uint64(COUNT_SLOTS - 1)).astype(np.int64), minlength=COUNT_SLOTS)
+                total += np.bincount(_slots(word_hashes(b" ".join(texts[i : i + BLOCK_TEXTS]))[0]), minlength=COUNT_SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
 
@@ -105,45 +116,57 @@ def distinct_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFra
     lines = texts.mapInArrow(
         sketch, "doc_id long, line_no int, key long, size int, parity long, rarest array<int>")
     first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rarest"))
-    return lines.groupBy("key").agg(first.alias("x")).select("key", "x.*").checkpoint()
+    return lines.groupBy("key").agg(first.alias("x")).select("key", "x.*")
 
 
 def _similar(x: str, y: str, percent: int) -> Column:
-    """False only if sizes, the words left after a shared one, or parity maps rule the similarity out."""
-    a, b = (F.col(f"{side}.size") for side in (x, y))
+    """False only if sizes, the words left after a shared one, or parity maps rule the similarity out.
+
+    A line ``x`` that needs no more pairs has a negative size, which is similar to none.
+    """
+    a, b = F.col(f"{x}.size"), F.abs(f"{y}.size")
     needed = F.ceil(F.lit(percent) * (a + b) / (100 + percent) - 1e-9)
     left = F.least(a - F.col(f"{x}.place"), b - F.col(f"{y}.place"))
     differ = F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity")))
     return (left >= needed) & (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differ <= a + b - 2 * needed)
 
 
-def _pairs(later: DataFrame, earlier: DataFrame, percent: int, wanted: Column | bool = True) -> DataFrame:
+def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
     """Places (later, earlier) of lines that meet under a word and may be similar."""
     def line(side: str) -> Column:
         return F.struct(F.col(f"{side}.doc_id"), F.col(f"{side}.line_no"))
 
-    meet = (F.col("x.word") == F.col("y.word")) & (line("x") > line("y")) & _similar("x", "y", percent) & wanted
-    return later.alias("x").join(earlier.alias("y"), meet).select(line("x").alias("later"), line("y").alias("earlier"))
+    meet = (F.col("x.word") == F.col("y.word")) & (line("x") > line("y")) & _similar("x", "y", percent)
+    pairs = later.alias("x").join(earlier.alias("y"), meet).select(line("x").alias("later"), line("y").alias("earlier"))
+    return _stored(pairs.distinct(), "line-pairs")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Of pairs (later, earlier) of line places, the later lines that reach the similarity on their full sets."""
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in _blocks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [lines.doc_ids, pa.array(lines.line_nos, pa.int32()), lines.first_words(lines.sizes, np.int64)],
-                ["doc_id", "line_no", "words"])
+def similar_lines(percent: int) -> Callable[..., Column]:
+    """A column function: do two lines reach the similarity on their full sets of words?"""
+    @F.arrow_udf("boolean")
+    def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+        (values, line), (more, other) = (word_sets(b"\n".join(x.to_pylist())) for x in (ones, others))
+        values, line = np.append(values, more), np.append(line, other)
+        order = np.lexsort((values, line))
+        values, line = values[order], line[order]
+        twice = (values[1:] == values[:-1]) & (line[1:] == line[:-1])
+        shared = np.bincount(line[1:][twice], minlength=len(ones))
+        return pa.array(100 * shared >= percent * (np.bincount(line, minlength=len(ones)) - shared))
 
-    pairs = pairs.distinct().checkpoint()
+    return similar
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Of pairs (later, earlier) of line places, the later lines that are similar to the earlier ones."""
     places = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
-    lines = filter_near(texts, places, ["doc_id"]).mapInArrow(words, "doc_id long, line_no int, words array<long>")
+    lines = filter_near(texts, places, ["doc_id"]).select(
+        "doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
     lines = semi_join_filtered(lines, places, ["doc_id", "line_no"]).select(
-        F.struct("doc_id", "line_no").alias("later"), "words")
-    others = lines.select(F.col("later").alias("earlier"), F.col("words").alias("other_words"))
-    both = pairs.join(lines, "later").join(others, "earlier")
-    shared = F.size(F.array_intersect("words", "other_words"))
-    union = F.size("words") + F.size("other_words") - shared
-    return both.where(100 * shared >= percent * union).select("later.*").distinct().checkpoint()
+        F.struct("doc_id", "line_no").alias("place"), F.col("line").cast("binary").alias("line"))
+    ones, others = (lines.withColumnsRenamed({"place": side, "line": f"{side}_line"}) for side in ("later", "earlier"))
+    both = pairs.join(ones, "later").join(others, "earlier")
+    found = both.where(similar_lines(percent)("later_line", "earlier_line"))
+    return _stored(found.select("later.*").distinct(), "similar-lines")
 
 
 def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
@@ -156,7 +179,7 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     what remains is compared with all earlier lines under all of them.
     """
     counts = texts.sparkSession.sparkContext.broadcast(word_counts(texts))
-    lines = distinct_lines(texts, counts, percent)
+    lines = _stored(distinct_lines(texts, counts, percent), "distinct-lines")
 
     sketch = [F.col(c) for c in ("doc_id", "line_no", "size", "parity")]
     place = F.size("rarest") - 1
@@ -166,10 +189,11 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
                                         F.count("*").alias("n")).where("n > 1").select("word", "y.*")
     settled = _confirmed(_pairs(last, earliest, percent), texts, percent)
 
+    # Both sides of this join are the same rows with the same columns, so that Spark shuffles them once.
+    size = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("size")
     marked = lines.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line_no"], "left")
-    words = marked.select(*sketch, "settled", F.posexplode("rarest").alias("place", "word"))
-    pairs = _pairs(words, words, percent, F.col("x.settled").isNull())
-    similar = settled.unionByName(_confirmed(pairs, texts, percent))
+    words = marked.select("doc_id", "line_no", size, "parity", F.posexplode("rarest").alias("place", "word"))
+    similar = settled.unionByName(_confirmed(_pairs(words, words, percent), texts, percent))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _blocks(batches):
@@ -194,14 +218,14 @@ def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     so are rows without a doc_id. Rows that share a doc_id lose the same line numbers.
     ``n_chars`` is counted anew where the documents have it; other columns pass through.
     """
-    checkpoint_root(documents.sparkSession)
     texts = documents.where("doc_id is not null").select("doc_id", text_bytes())
-    gone = repeated_lines(texts, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    gone = _stored(repeated_lines(texts, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")), "gone-lines")
     names = documents.columns
-    held = documents.select(F.col("doc_id").alias("id"), F.struct(*names).alias("row"), F.col("text").alias("old"))
+    held = documents.select(F.col("doc_id").alias("id"), F.struct(*names).alias("row"))
     joined = held.join(gone.withColumnRenamed("doc_id", "id"), "id", "left")
-    rest = F.filter(F.split("old", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    new = joined.select("row", F.when(F.col("gone").isNull(), F.col("old")).otherwise(F.array_join(rest, "\n")).alias("new"),
+    old = F.col("row")["text"]
+    rest = F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("gone", i))
+    new = joined.select("row", F.when(F.col("gone").isNull(), old).otherwise(F.array_join(rest, "\n")).alias("new"),
                         F.coalesce(F.size("gone"), F.lit(0)).alias("n_gone"))
     kept = new.where((F.col("n_gone") <= 0) | F.col("new").rlike(r"[^\x20\x09-\x0D]"))
     fresh = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.words import WordHashes, combine, parity_map, shingle_set, text_bytes
+from orderflow.llm.words import combine, parity_map, shingle_set, text_bytes, word_hashes
 from orderflow.operators.components import connected_components
 from orderflow.operators.joins import semi_join_filtered
 from orderflow.session import checkpoint_root
@@ -54,11 +54,11 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, none = WordHashes(), np.empty(0, np.int64)
+    none = np.empty(0, np.int64)
     for batch in batches:
         sizes, keys, bands, parities = [], [], [], []
         for text in batch.column("text").to_pylist():
-            shingles = shingle_set(hashes.of(text), SHINGLE_WORDS)
+            shingles = shingle_set(word_hashes(text)[0], SHINGLE_WORDS)
             sizes.append(len(shingles))
             keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             bands.append(band_keys(signature(shingles)) if len(shingles) else none)
@@ -71,9 +71,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        sets = [shingle_set(hashes.of(text), SHINGLE_WORDS).view(np.int64) for text in batch.column("text").to_pylist()]
+        sets = [shingle_set(word_hashes(text)[0], SHINGLE_WORDS).view(np.int64) for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets, pa.int64())], ["doc_id", "shingles"])
 
 

@@ -8,28 +8,19 @@ they are, so that equal bytes, and only those, give equal words in any locale.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REMEMBERED_WORDS = 400_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordHashes(dict):
-    """Word -> hash. Remembers a bounded number of words, since texts repeat most of theirs."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+# A word's hash is a polynomial in this number, modulo 2^64, over one code for each byte.
+BASE = 0xD1342543DE82EF95
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# Bytes hashed at once, so that the arrays in between stay small.
+PIECE = 1 << 17
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -46,6 +37,30 @@ def combine(parts: Iterable[np.ndarray], start: int) -> np.ndarray:
     return mixed
 
 
+CODES = np.where(SPACES, np.uint64(0), combine([np.arange(256, dtype=np.uint64)] * 3, 1))
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2^bits powers of BASE and of its inverse."""
+    up, down = (np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    return up, down
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word in order, and the place of its first byte."""
+    letters = np.frombuffer(text.lower(), np.uint8)
+    inside = np.append(False, ~SPACES[letters])
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1])
+    sums = np.empty(len(starts), np.uint64)
+    for first, last in pairwise(np.unique([*np.searchsorted(starts, range(0, len(letters), PIECE)), len(starts)])):
+        begin, end = starts[first], starts[last] if last < len(starts) else len(letters)
+        up, down = _powers(int(end - begin).bit_length())
+        at = starts[first:last] - begin
+        sums[first:last] = np.add.reduceat(CODES[letters[begin:end]] * up[: end - begin], at) * down[at]
+    return combine([sums], 1), starts
+
+
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words; a shorter text is one run; no words, none."""
     width = min(width, len(words))
