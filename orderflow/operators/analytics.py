@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.ranking import global_row_number, ntile_of_position
 from orderflow.operators.sequences import running_within_key
+from orderflow.operators.staging import matched_basket
+from orderflow.session import checkpoint_root
 
 
 def _money(c: str) -> F.Column:
@@ -151,23 +153,26 @@ def customer_growth_monthly(customers: DataFrame, orders: DataFrame) -> DataFram
     )
 
 
-def product_pair_affinity(lines: DataFrame) -> DataFrame:
-    """Support, confidence and lift of every product pair bought in the same order.
+def product_pair_affinity(orders: DataFrame) -> DataFrame:
+    """Support, confidence and lift of every product pair bought in the same accepted order.
 
-    Pairs come from a self-join of order lines on the order id, aggregated map-side
-    per pair; adaptive skew-join handling splits an order id with many lines.
+    The pairs are built inside each order row from its sorted product names and
+    counted in one pass, together with each product (as a pair with itself) and the
+    orders that have a line (as a pair of nulls).
     """
-    basket = lines.select("id", "product").distinct()
-    n_orders = basket.select(F.count_distinct("id")).scalar()
-    per_product = basket.groupBy("product").agg(F.count("*").alias("n"))
-    a = basket.select("id", F.col("product").alias("product_a"))
-    b = basket.select("id", F.col("product").alias("product_b"))
-    pairs = a.join(b, on="id").where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
-        F.count("*").alias("together")
-    )
-    pa = per_product.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a"))
-    pb = per_product.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b"))
-    j = pairs.join(pa, on="product_a").join(pb, on="product_b")
+    checkpoint_root(orders.sparkSession)
+    names = F.array_sort(F.map_keys(matched_basket(F.col("order_products"), F.col("order_quantity"))))
+    baskets = orders.select(names.alias("names")).where(F.size("names") > 0)
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 1, F.size("names")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
+    nobody = F.array(F.struct(F.lit(None).cast("string").alias("product_a"), F.lit(None).cast("string").alias("product_b")))
+    counts = baskets.select(F.explode(F.concat(nobody, pairs)).alias("p")).groupBy("p.product_a", "p.product_b").agg(
+        F.count("*").alias("together")).checkpoint()
+    n_orders = counts.where(F.col("product_a").isNull()).select(F.max("together")).scalar()
+    single = counts.where(F.col("product_a") == F.col("product_b"))
+    pa = single.select("product_a", F.col("together").alias("orders_a"))
+    pb = single.select("product_b", F.col("together").alias("orders_b"))
+    j = counts.where(F.col("product_a") < F.col("product_b")).join(pa, on="product_a").join(pb, on="product_b")
     t = F.col("together").cast("double")
     return j.select(
         "product_a", "product_b", "together", "orders_a", "orders_b",

@@ -186,7 +186,7 @@ def customer_growth_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.product_pair_affinity(Shop(spark, base_dir).line_detail)
+    return analytics.product_pair_affinity(Shop(spark, base_dir).orders.accepted)
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
