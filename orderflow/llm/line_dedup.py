@@ -65,11 +65,14 @@ class Lines:
         ends = self.starts + self.sizes
         return function.reduceat(np.append(values, values[:1]), np.column_stack([self.starts, ends]).ravel())[::2].view(np.int64)
 
-    def first_words(self, lengths: np.ndarray, kind: type) -> pa.ListArray:
-        """The first words of each line's order, as many as given."""
+    def first_steps(self, lengths: np.ndarray) -> pa.ListArray:
+        """The first steps of each line's order, as many as given: a word and the next one, or none after the last."""
         ends = np.cumsum([0, *lengths])
         at = np.arange(ends[-1]) - np.repeat(ends[:-1] - self.starts, lengths)
-        return pa.ListArray.from_arrays(ends.astype(np.int32), self.values[at].astype(np.int64).astype(kind))
+        following = np.append(self.values[1:], np.zeros(1, np.uint64))
+        following[self.starts + self.sizes - 1] = 0
+        steps = combine([self.values[at], following[at]], 2)
+        return pa.ListArray.from_arrays(ends.astype(np.int32), steps.view(np.int64))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], counts: np.ndarray | None = None) -> Iterator[Lines]:
@@ -104,23 +107,23 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def distinct_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
-    """The first line of each set of words: its place, size, parity map and rarest words."""
+    """The first line of each set of words: its place, size, parity map and the steps between its rarest words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _blocks(batches, counts.value):
-            prefix = lines.sizes + (-percent * lines.sizes) // 100 + 1
+            prefix = lines.sizes + ((100 - 2 * percent) * lines.sizes) // 100 + 1
             yield pa.RecordBatch.from_arrays(
                 [lines.doc_ids, pa.array(lines.line_nos, pa.int32()), pa.array(lines.keys()),
-                 pa.array(lines.sizes, pa.int32()), pa.array(lines.parities()), lines.first_words(prefix, np.int32)],
+                 pa.array(lines.sizes, pa.int32()), pa.array(lines.parities()), lines.first_steps(prefix)],
                 ["doc_id", "line_no", "key", "size", "parity", "rarest"])
 
     lines = texts.mapInArrow(
-        sketch, "doc_id long, line_no int, key long, size int, parity long, rarest array<int>")
+        sketch, "doc_id long, line_no int, key long, size int, parity long, rarest array<long>")
     first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rarest"))
     return lines.groupBy("key").agg(first.alias("x")).select("key", "x.*")
 
 
 def _similar(x: str, y: str, percent: int) -> Column:
-    """False only if sizes, the words left after a shared one, or parity maps rule the similarity out.
+    """False only if sizes, the steps left from the first shared one on, or parity maps rule the similarity out.
 
     A line ``x`` that needs no more pairs has a negative size, which is similar to none.
     """
@@ -128,15 +131,15 @@ def _similar(x: str, y: str, percent: int) -> Column:
     needed = F.ceil(F.lit(percent) * (a + b) / (100 + percent) - 1e-9)
     left = F.least(a - F.col(f"{x}.place"), b - F.col(f"{y}.place"))
     differ = F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity")))
-    return (left >= needed) & (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differ <= a + b - 2 * needed)
+    return (left >= 3 * needed - a - b) & (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differ <= a + b - 2 * needed)
 
 
 def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Places (later, earlier) of lines that meet under a word and may be similar."""
+    """Places (later, earlier) of lines that meet under a step and may be similar."""
     def line(side: str) -> Column:
         return F.struct(F.col(f"{side}.doc_id"), F.col(f"{side}.line_no"))
 
-    meet = (F.col("x.word") == F.col("y.word")) & (line("x") > line("y")) & _similar("x", "y", percent)
+    meet = (F.col("x.step") == F.col("y.step")) & (line("x") > line("y")) & _similar("x", "y", percent)
     pairs = later.alias("x").join(earlier.alias("y"), meet).select(line("x").alias("later"), line("y").alias("earlier"))
     return _stored(pairs.distinct(), "line-pairs")
 
@@ -172,28 +175,36 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, line_no) of every line that repeats an earlier one, in the order of doc_id and line number.
 
-    Lines are compared as sets of lower-cased words. Two sets with a Jaccard
-    similarity of ``percent`` / 100 share one of their rarest words, so lines meet
-    under those words only. Each line is first compared with the earliest line under
-    the two commonest of them, which settles most lines of a large group of variants;
-    what remains is compared with all earlier lines under all of them.
+    Lines are compared as sets of lower-cased words, ordered from rare to common. A
+    step is a word with the next one of its line. Between two sets of sizes a and b that
+    share s words, each of the a + b - 2s others breaks one step at most, so 3s - a - b
+    steps are shared: for a Jaccard similarity of ``percent`` / 100 (over 50) at least
+    2 * ``percent`` - 100 hundredths of either line's steps. Hence one is among the first
+    steps of both, and lines meet under those only. Single words would bring together
+    far more lines that are not similar, and more of them the larger the input.
+
+    Each line is first compared with the earliest line under two of its commonest steps,
+    which settles most lines of a large group of variants; what remains is compared with
+    all earlier lines under all of them.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("the similarity must be over 50 percent, and 100 at most")
     counts = texts.sparkSession.sparkContext.broadcast(word_counts(texts))
     lines = _stored(distinct_lines(texts, counts, percent), "distinct-lines")
 
     sketch = [F.col(c) for c in ("doc_id", "line_no", "size", "parity")]
     place = F.size("rarest") - 1
-    last = lines.select(*sketch, F.explode(F.array_distinct(F.array(place, F.greatest(place - 1, F.lit(0))))).alias("place"),
-                        "rarest").withColumn("word", F.get("rarest", F.col("place"))).drop("rarest")
-    earliest = last.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "size", "parity", "place")).alias("y"),
-                                        F.count("*").alias("n")).where("n > 1").select("word", "y.*")
+    last = lines.select(*sketch, F.explode(F.array_distinct(F.array(place, F.greatest(place - 2, F.lit(0))))).alias("place"),
+                        "rarest").withColumn("step", F.get("rarest", F.col("place"))).drop("rarest")
+    earliest = last.groupBy("step").agg(F.min(F.struct("doc_id", "line_no", "size", "parity", "place")).alias("y"),
+                                        F.count("*").alias("n")).where("n > 1").select("step", "y.*")
     settled = _confirmed(_pairs(last, earliest, percent), texts, percent)
 
     # Both sides of this join are the same rows with the same columns, so that Spark shuffles them once.
     size = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("size")
     marked = lines.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line_no"], "left")
-    words = marked.select("doc_id", "line_no", size, "parity", F.posexplode("rarest").alias("place", "word"))
-    similar = settled.unionByName(_confirmed(_pairs(words, words, percent), texts, percent))
+    steps = marked.select("doc_id", "line_no", size, "parity", F.posexplode("rarest").alias("place", "step"))
+    similar = settled.unionByName(_confirmed(_pairs(steps, steps, percent), texts, percent))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _blocks(batches):

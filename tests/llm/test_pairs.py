@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from orderflow.llm import line_dedup, near_duplicates, quote_links, top_products
@@ -96,3 +97,20 @@ def test_conversations_from_quotes(spark):
         (1, 3, 3, 2, "user", "Great"), (4, 1, 4, None, "user", "Thanks"), (5, 1, 5, None, None, ""),
         (6, 1, 6, None, "helper", "Hello"), (6, 2, 7, 6, "user", ""),
     ]
+
+
+def test_similar_lines_share_a_first_step():
+    """Made-up lines of random words: any two of a similarity of 0.8 must meet under a step."""
+    random = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(400)]
+    counts = random.integers(0, 50, line_dedup.COUNT_SLOTS)
+    for _ in range(400):
+        size = int(random.integers(3, 60))
+        one = set(random.choice(words, size, replace=False))
+        other = set(random.permutation(sorted(one))[: size - int(random.integers(0, 1 + size // 8))])
+        other |= set(random.choice(words, int(random.integers(0, 1 + size // 8))))
+        if min(len(one), len(other)) < 3 or 100 * len(one & other) < 80 * len(one | other):
+            continue
+        lines = line_dedup.Lines([1, 2], [" ".join(x).encode() for x in (one, other)], counts)
+        steps = lines.first_steps(lines.sizes + (-60 * lines.sizes) // 100 + 1).to_pylist()
+        assert set(steps[0]) & set(steps[1])
