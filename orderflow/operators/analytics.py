@@ -84,6 +84,32 @@ def monthly_category_revenue(lines: DataFrame, stg_products_df: DataFrame) -> Da
     return g.select("month", "category", level.alias("level"), "lines", "units", "revenue")
 
 
+def order_line_margin(lines: DataFrame, stg_products_df: DataFrame) -> DataFrame:
+    """List value, promotion discount and revenue per month and category.
+
+    A name's list price is the greatest the catalogue gives it. Lines of names
+    without one are counted apart, with their revenue.
+    """
+    catalogue = stg_products_df.where(F.col("product_name").isNotNull()).groupBy(
+        F.col("product_name").alias("product")
+    ).agg(F.min("category").alias("category"), F.max("price").alias("list_price"))
+    dated = lines.where(F.col("created_date").isNotNull()).join(catalogue, on="product", how="left")
+    listed = F.col("list_price").isNotNull()
+    list_value = F.col("list_price") * F.col("quantity")
+
+    def total(value: F.Column, rows: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(rows, value)).cast("double"), F.lit(0.0))
+
+    return dated.groupBy(month_of("created_date").alias("month"), "category").agg(
+        F.count("*").alias("lines"),
+        F.count_if(~listed).alias("unlisted_lines"),
+        total(F.col("line_total"), ~listed).alias("unlisted_revenue"),
+        total(list_value, listed).alias("list_value"),
+        total(list_value - F.col("line_total"), listed).alias("discount"),
+        total(F.col("line_total"), listed).alias("revenue"),
+    )
+
+
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     """Per customer id: orders, priced orders, total and average spend, first and last order.
 

@@ -57,10 +57,15 @@ def stg_customer_rejects(raw_customer: DataFrame) -> DataFrame:
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
-    """Typed orders: timestamp order time, baskets as maps of exact decimals."""
+    """Typed orders with an id: timestamp order time, baskets as maps of exact decimals."""
+    return typed_orders(raw_orders.where(F.col("id").isNotNull()))
+
+
+def typed_orders(raw_orders: DataFrame) -> DataFrame:
+    """Every raw order row typed as in the orders model, rows without an id too."""
     r = raw_orders
     return with_baskets(
-        r.where(r["id"].isNotNull()),
+        r,
         [
             ("order_products", "order_products", PRICE_TYPE, "price"),
             ("order_quantity", "order_quantity", QUANTITY_TYPE, "quantity"),

@@ -118,6 +118,11 @@ def parse_customer_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.parse_customer_files(_outcomes(spark, base_dir))
 
 
+def landing_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New, missing, renamed or retyped fields of the landing documents."""
+    return landing.landing_schema_drift(landing.classify(read_table(spark, base_dir, "landing_files")))
+
+
 def late_arriving_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.late_arriving_files(_outcomes(spark, base_dir))
 

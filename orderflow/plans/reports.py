@@ -39,19 +39,6 @@ def stg_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return Shop(spark, base_dir).stg_order_lines
 
 
-# Fact tables.
-def fact_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Shop(spark, base_dir).fact_customer
-
-
-def fact_order_line(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Shop(spark, base_dir).fact_order_line
-
-
-def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Shop(spark, base_dir).fact_orders
-
-
 # Data tests.
 def _relations(shop: Shop) -> dict[str, DataFrame]:
     return {
@@ -160,6 +147,20 @@ def monthly_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.monthly_category_revenue(shop.line_detail, shop.stg_products)
 
 
+def order_line_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List value, promotion discount and revenue per month and category."""
+    shop = Shop(spark, base_dir)
+    return analytics.order_line_margin(shop.line_detail, shop.stg_products)
+
+
+def reconcile_orders_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which raw order rows, and how much value, reach the fact tables, and why the others do not."""
+    from orderflow.operators.reconciliation import reconcile_orders
+    from orderflow.operators.staging import typed_orders
+
+    return reconcile_orders(typed_orders(read_table(spark, base_dir, "raw_orders")))
+
+
 def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customer_lifetime_value(Shop(spark, base_dir).order_detail)
 

@@ -12,8 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.checks import enforce_primary_key
+from orderflow.plans.landing import new_load
 from orderflow.plans.shop import Shop
-from orderflow.sources.warehouse import PARTITION, ensure_database, month_partition, publish_table, replace_partitions
+from orderflow.session import checkpoint_root
+from orderflow.sources.tables import read_products_csv
+from orderflow.sources.warehouse import (
+    PARTITION,
+    WAREHOUSE_KEYS,
+    create_warehouse,
+    ensure_database,
+    month_partition,
+    publish_table,
+    replace_partitions,
+)
 
 
 @dataclass(frozen=True)
@@ -52,6 +64,55 @@ def _quarantine_rows(df: DataFrame) -> DataFrame:
                        for c in df.columns]).withColumn(PARTITION, F.lit("refused"))
 
 
+def publish_fact(spark: SparkSession, shop: Shop, name: str, root: str) -> DataFrame:
+    """Replace the fact table ``name`` and the quarantine table of its refused rows; return the stored facts."""
+    ensure_database(spark, "fact", root)
+    spec = next(s for s in FACT_TABLES if s.name == name)
+    publish_table(spark, name, _partitioned(_facts(shop)[name], spec), root)
+    entity = "fact.customer" if name == "fact.customer" else "fact.orders"
+    publish_table(spark, f"{entity}_refused", _quarantine_rows(_refused(shop)[name][0]), root)
+    return spark.table(name).drop(PARTITION)
+
+
+def load_keyed(spark: SparkSession, name: str, rows: DataFrame, root: str) -> None:
+    """Append to table ``name`` the rows whose id is new and unique; the others go to ``<name>_refused``.
+
+    Equal rows count once, and rows that either table already holds are left out, so
+    loading the same rows again, also after a stop, adds nothing twice.
+    """
+    checkpoint_root(spark)
+    quarantine = f"{name}_refused"
+    known = spark.table(name).select(*rows.columns).unionByName(spark.table(quarantine).select(*rows.columns))
+    accepted, refused = enforce_primary_key(rows.subtract(known), known, ["id"])
+    # Decided once, before either table changes.
+    decided = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(refused).checkpoint()
+    part = new_load()
+    tagged = decided.withColumn(PARTITION, F.lit(part))
+    replace_partitions(spark, quarantine, tagged.where("reason is not null"), [part], root)
+    replace_partitions(spark, name, tagged.where("reason is null").drop("reason"), [part], root)
+
+
+def load_warehouse(spark: SparkSession, raw_customer: DataFrame, raw_orders: DataFrame, root: str, prefix: str = "") -> DataFrame:
+    """Create what is missing of the warehouse, load the raw rows into its staging tables and report all tables."""
+    create_warehouse(spark, root, prefix)
+    load_keyed(spark, f"{prefix}staging.customer", raw_customer, root)
+    load_keyed(spark, f"{prefix}staging.orders", raw_orders, root)
+    report = []
+    for table, keys in WAREHOUSE_KEYS.items():
+        stored = spark.table(prefix + table).drop(PARTITION)
+        n_refused = spark.table(f"{prefix}{table}_refused").count() if table.startswith("staging.") else 0
+        report.append((table, len(stored.columns), ",".join(keys), stored.count(), n_refused))
+    return spark.createDataFrame(
+        report, "table_name string, column_count int, key_columns string, row_count bigint, refused_rows bigint")
+
+
+def load_product_catalogue(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
+    """Replace the table ``raw.products`` with the records of a catalogue file, and return it."""
+    ensure_database(spark, "raw", root)
+    publish_table(spark, "raw.products", read_products_csv(spark, csv_path).withColumn(PARTITION, F.lit("catalogue")), root)
+    return spark.table("raw.products").drop(PARTITION)
+
+
 def refresh_fact_tables(spark: SparkSession, shop: Shop, root: str) -> DataFrame:
     """Rebuild fact.customer, fact.order_line and fact.orders from ``shop``; report rows and refused keys."""
     ensure_database(spark, "fact", root)

@@ -5,19 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-# Tables of the shop, as loaded by the landing loader and its neighbours.
-SHOP_TABLES = (
-    "products",
-    "raw_customer",
-    "raw_orders",
-    "orders_snapshot",
-    "landing_files",
-    "order_changes",
-    "cart_picks",
-    "signups",
-)
-
+from pyspark.sql import functions as F
 
 def table_path(base_dir: str, name: str) -> str:
     single = os.path.join(base_dir, f"{name}.parquet")
@@ -31,24 +19,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-class Tables:
-    """Lazy accessors for the shop tables in one folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SHOP_TABLES:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
-
-
-PRODUCTS_CSV_SCHEMA = "product_id string, product_name string, price string, category string"
+PRODUCT_COLUMNS = ("product_id", "product_name", "price", "category")
 
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The product catalogue from CSV files with a header line, every column as text."""
-    return spark.read.schema(PRODUCTS_CSV_SCHEMA).option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    ).csv(path)
+    """The product catalogue from CSV files with a header line, every column as text.
+
+    Columns are found by name, whatever their order. Text is kept as written, with
+    outer spaces and line breaks; quotes are doubled inside quoted fields. An empty
+    field is null.
+    """
+    records = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"',
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return records.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in PRODUCT_COLUMNS])

@@ -114,8 +114,8 @@ def replace_partitions(spark: SparkSession, name: str, df: DataFrame, parts: lis
 
 # Warehouse tables and their columns (besides the partition column), created empty when missing.
 WAREHOUSE_TABLES = {
-    "raw.orders": "id string, created_date string, customer_id string, order_products string, order_quantity string",
-    "raw.customer": "id string, created_time string, full_name string, salulation string, first_name string, "
+    "staging.orders": "id string, created_date string, customer_id string, order_products string, order_quantity string",
+    "staging.customer": "id string, created_time string, full_name string, salulation string, first_name string, "
                     "last_name string, full_address string, street_number string, street_name string, city string, "
                     "postcode string, state string",
     "fact.customer": "id string, created_time timestamp_ntz, full_name string, salutation string, first_name string, "
@@ -128,9 +128,19 @@ WAREHOUSE_TABLES = {
 }
 
 
-def create_warehouse(spark: SparkSession, root: str) -> None:
-    """Create the raw and fact databases and their tables when missing; running it again changes nothing."""
-    for name, columns in WAREHOUSE_TABLES.items():
+WAREHOUSE_KEYS = {name: ["id", "product"] if name == "fact.order_line" else ["id"] for name in WAREHOUSE_TABLES}
+
+
+def create_warehouse(spark: SparkSession, root: str, prefix: str = "") -> None:
+    """Create the staging and fact databases and their tables when missing; running it again changes nothing.
+
+    Beside each staging table stands ``<name>_refused`` for rows its key refuses.
+    ``prefix`` before the database names keeps several warehouses apart in one catalog.
+    """
+    refused = {f"{name}_refused": f"{columns}, reason string" for name, columns in WAREHOUSE_TABLES.items()
+               if name.startswith("staging.")}
+    for table, columns in (WAREHOUSE_TABLES | refused).items():
+        name = prefix + table
         ensure_database(spark, name.split(".")[0], root)
         if not table_exists(spark, name):
             path = new_version_path(root, name)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from orderflow.operators.checks import enforce_primary_key
+from orderflow.plans.warehouse import load_product_catalogue, load_warehouse
 from orderflow.sources.landing import read_landing_folder
 from orderflow.sources.tables import read_products_csv
-from orderflow.sources.warehouse import create_warehouse
+from orderflow.sources.warehouse import WAREHOUSE_TABLES
 
 
 def test_landing_folder_listing(spark, tmp_path):
@@ -29,11 +30,30 @@ def test_products_csv_keeps_text(spark, tmp_path):
     assert rows == [("1", "Boots", "1500", "footwear"), ("3", " Shirt ", "430", "tops")]
 
 
-def test_create_warehouse_twice(spark, tmp_path):
-    create_warehouse(spark, str(tmp_path))
-    create_warehouse(spark, str(tmp_path))
-    assert spark.table("fact.orders").count() == 0 or spark.catalog.tableExists("fact.orders")
-    assert "part" in spark.table("raw.orders").columns
+def test_products_csv_finds_columns_by_name(spark, tmp_path):
+    (tmp_path / "products.csv").write_text(
+        'price,category,product_id,product_name\n5,,7,"a ""b"", \\\r\nc"\n5,,7,"a ""b"", \\\r\nc"\n', newline="")
+    got = load_product_catalogue(spark, str(tmp_path / "products.csv"), str(tmp_path / "root")).collect()
+    assert [tuple(r) for r in got] == [("7", 'a "b", \\\r\nc', "5", None)] * 2
+
+
+def test_warehouse_loads_keyed_rows_once(spark, tmp_path):
+    """Made-up orders: a repeat, an id with two rows, a null id and a clean one."""
+    columns = "id string, created_date string, customer_id string, order_products string, order_quantity string"
+    rows = [("a", "t", "c", "{}", None)] * 2 + [("b", "t", "c", "{}", "{}"), ("b", "u", "c", "{}", "{}"), (None, "t", "c", "{}", "{}")]
+    orders = spark.createDataFrame(rows, columns)
+    customers = spark.createDataFrame([], WAREHOUSE_TABLES["staging.customer"])
+
+    def load(*more: tuple) -> tuple:
+        report = load_warehouse(spark, customers, orders.union(spark.createDataFrame(list(more), columns)), str(tmp_path), "probe_")
+        found = {r.table_name: r for r in report.collect()}
+        assert len(found) == 5 and found["fact.order_line"].key_columns == "id,product"
+        return found["staging.orders"].row_count, found["staging.orders"].refused_rows
+
+    assert load() == (1, 3)
+    assert load() == (1, 3)
+    assert load(("a", "later", "c", "{}", "{}"), ("d", "t", None, None, None)) == (2, 4)
+    assert {r.id for r in spark.table("probe_staging.orders").collect()} == {"a", "d"}
 
 
 def test_primary_key_gate(spark):
