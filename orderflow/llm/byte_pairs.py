@@ -5,10 +5,8 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -52,21 +50,27 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int], pairs: dict[int,
     everywhere, from left to right, and only the pairs next to a merge are indexed
     anew. A merge that gives rise to a pair of lower rank interrupts its own round.
     """
-    single = [ranks[bytes([byte])] for byte in range(256)]
-    tokens = [single[byte] for byte in b"".join(words)]
-    ends = list(accumulate(map(len, words)))
-    after = list(range(1, len(tokens) + 1))
-    before = list(range(-1, len(tokens) - 1))
-    merged = [pairs.get(left << 32 | right) for left, right in zip(tokens, tokens[1:])] + [None]
-    for end in ends:
-        after[end - 1], merged[end - 1] = -1, None
-        if end < len(tokens):
-            before[end] = -1
-    positions: dict[int, list[int]] = defaultdict(list)
-    for left, rank in enumerate(merged):
-        if rank is not None:
-            positions[rank].append(left)
-    queue = sorted(positions)
+    if not words:
+        return []
+    text = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    ends = np.cumsum([len(word) for word in words])
+    single = np.array([ranks[bytes([byte])] for byte in range(256)])
+    tokens = single[text].tolist()
+    after, before = np.arange(1, len(text) + 1), np.arange(-1, len(text) - 1)
+    after[ends - 1], before[ends[:-1]] = -1, -1
+
+    # What each token merges into with the next one, by rank; -1 for nothing.
+    spelled = text[:-1] << 8 | text[1:]
+    first = np.full(1 << 16, -1)
+    for pair in np.flatnonzero(np.bincount(spelled, minlength=1 << 16)).tolist():
+        first[pair] = pairs.get(int(single[pair >> 8]) << 32 | int(single[pair & 255]), -1)
+    into = np.append(first[spelled], -1)
+    into[ends - 1] = -1
+    order = np.argsort(into, kind="stable")[np.count_nonzero(into < 0) :]
+    queue, starts = np.unique(into[order], return_index=True)
+    queue = queue.tolist()
+    positions = dict(zip(queue, (part.tolist() for part in np.split(order, starts[1:]))))
+    after, before, merged, pair_rank = after.tolist(), before.tolist(), into.tolist(), pairs.get
 
     while queue:
         rank = heappop(queue)
@@ -79,27 +83,33 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int], pairs: dict[int,
                 heappush(queue, rank)
                 break
             right = after[left]
-            tokens[left], merged[right] = rank, None
             last = after[left] = after[right]
+            tokens[left], tokens[right], merged[right] = rank, -1, -1
             if last >= 0:
                 before[last] = left
-            for at, following in ((left, last), (before[left], left)):
-                if at < 0:
-                    continue
-                new = merged[at] = pairs.get(tokens[at] << 32 | tokens[following]) if following >= 0 else None
-                if new is not None:
-                    if new not in positions:
+                new = merged[left] = pair_rank(rank << 32 | tokens[last], -1)
+                if new >= 0:
+                    if new in positions:
+                        positions[new].append(left)
+                    else:
+                        positions[new] = [left]
                         heappush(queue, new)
-                    positions[new].append(at)
-
-    encoded = []
-    for at in [0, *ends[:-1]] if words else []:
-        ids = []
-        while at >= 0:
-            ids.append(tokens[at])
-            at = after[at]
-        encoded.append(ids)
-    return encoded
+            else:
+                merged[left] = -1
+            at = before[left]
+            if at >= 0:
+                new = merged[at] = pair_rank(tokens[at] << 32 | rank, -1)
+                if new >= 0:
+                    if new in positions:
+                        positions[new].append(at)
+                    else:
+                        positions[new] = [at]
+                        heappush(queue, new)
+
+    left_over = np.array(tokens)
+    stops = np.cumsum(left_over >= 0)[ends - 1].tolist()
+    ids = left_over[left_over >= 0].tolist()
+    return [ids[start:stop] for start, stop in zip([0, *stops], stops)]
 
 
 class Encoder:
