@@ -39,6 +39,19 @@ def stg_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return Shop(spark, base_dir).stg_order_lines
 
 
+# Rows of the fact tables, without writing them; ``orderflow.plans.jobs`` has the jobs that do.
+def fact_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Shop(spark, base_dir).fact_customer
+
+
+def fact_order_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Shop(spark, base_dir).fact_order_line
+
+
+def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Shop(spark, base_dir).fact_orders
+
+
 # Data tests.
 def _relations(shop: Shop) -> dict[str, DataFrame]:
     return {
