@@ -17,8 +17,6 @@ from orderflow.sources.tables import read_table
 
 # Words are ordered by how often their slot occurs; a fixed number of slots keeps the table of counts small.
 COUNT_SLOTS = 1 << 20
-# Lines with fewer different words are never removed: "The end." may well stand in many texts.
-MIN_WORDS = 3
 BLOCK_TEXTS = 200
 
 
@@ -39,13 +37,13 @@ def _slots(values: np.ndarray) -> np.ndarray:
 
 
 class Lines:
-    """The lines of some texts as sets of word hashes, in one array sorted by line."""
+    """The lines of some texts that have words, as sets of word hashes in one array sorted by line."""
 
     def __init__(self, ids: list, texts: list[bytes], counts: np.ndarray | None = None):
         lengths = np.fromiter((text.count(b"\n") + 1 for text in texts), np.int64, len(texts))
         self.values, line = word_sets(b"\n".join(texts), counts)
         self.sizes = np.bincount(line, minlength=lengths.sum())
-        used = np.flatnonzero(self.sizes >= MIN_WORDS)
+        used = np.flatnonzero(self.sizes)
         self.starts, self.sizes = (np.cumsum(self.sizes) - self.sizes)[used], self.sizes[used]
         self.doc_ids = pa.array(ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(ids)), lengths)[used]))
         self.line_nos = used - np.repeat(np.cumsum(lengths) - lengths, lengths)[used]
@@ -106,11 +104,19 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its first steps a line needs to meet all similar ones; none if only an equal set is similar.
+
+    The most similar other set has one word more, which is too much for short lines.
+    """
+    return np.where(100 * sizes >= percent * (sizes + 1), sizes + ((100 - 2 * percent) * sizes) // 100 + 1, 0)
+
+
 def distinct_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
     """The first line of each set of words: its place, size, parity map and the steps between its rarest words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _blocks(batches, counts.value):
-            prefix = lines.sizes + ((100 - 2 * percent) * lines.sizes) // 100 + 1
+            prefix = prefix_lengths(lines.sizes, percent)
             yield pa.RecordBatch.from_arrays(
                 [lines.doc_ids, pa.array(lines.line_nos, pa.int32()), pa.array(lines.keys()),
                  pa.array(lines.sizes, pa.int32()), pa.array(lines.parities()), lines.first_steps(prefix)],
@@ -185,7 +191,8 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
 
     Each line is first compared with the earliest line under two of its commonest steps,
     which settles most lines of a large group of variants; what remains is compared with
-    all earlier lines under all of them.
+    all earlier lines under all of them. Equal sets need no steps: they have the same key,
+    and lines too short to be similar to any other set are compared by it alone.
     """
     if not 50 < percent <= 100:
         raise ValueError("the similarity must be over 50 percent, and 100 at most")
@@ -194,8 +201,9 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
 
     sketch = [F.col(c) for c in ("doc_id", "line_no", "size", "parity")]
     place = F.size("rarest") - 1
-    last = lines.select(*sketch, F.explode(F.array_distinct(F.array(place, F.greatest(place - 2, F.lit(0))))).alias("place"),
-                        "rarest").withColumn("step", F.get("rarest", F.col("place"))).drop("rarest")
+    places = F.explode(F.array_distinct(F.array(place, F.greatest(place - 2, F.lit(0))))).alias("place")
+    last = lines.where(F.size("rarest") > 0).select(*sketch, places, "rarest").withColumn(
+        "step", F.get("rarest", F.col("place"))).drop("rarest")
     earliest = last.groupBy("step").agg(F.min(F.struct("doc_id", "line_no", "size", "parity", "place")).alias("y"),
                                         F.count("*").alias("n")).where("n > 1").select("step", "y.*")
     settled = _confirmed(_pairs(last, earliest, percent), texts, percent)
@@ -223,8 +231,8 @@ def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without lines that repeat an earlier line, and ``n_removed``, the number of lines taken out.
 
     The first of all similar lines stays, in the order of doc_id and line number; a
-    line goes if any earlier line, removed or not, is similar. Lines with fewer than
-    MIN_WORDS different words stay. A document left without any word is dropped if
+    line goes if any earlier line, removed or not, is similar, however short it is.
+    Lines without words stay. A document left without any word is dropped if
     lines were taken out of it; empty and null texts are returned as they are, and
     so are rows without a doc_id. Rows that share a doc_id lose the same line numbers.
     ``n_chars`` is counted anew where the documents have it; other columns pass through.

@@ -53,8 +53,8 @@ def test_repeated_lines_go(spark, texts):
         kept = []
         for line in (text or "").split("\n"):
             words = frozenset(line.encode().lower().split())
-            repeats = len(words) >= 3 and any(100 * len(words & x) >= 80 * len(words | x) for x in earlier)
-            if len(words) >= 3:
+            repeats = bool(words) and any(100 * len(words & x) >= 80 * len(words | x) for x in earlier)
+            if words:
                 earlier.append(words)
             if not repeats:
                 kept.append(line)
@@ -68,6 +68,15 @@ def test_repeated_lines_go(spark, texts):
     assert line_dedup.deduplicate_lines(rows.where("false")).isEmpty()
 
 
+def test_short_lines_that_repeat_go(spark):
+    # Made-up texts: lines of one and two words, and a paragraph written without spaces.
+    texts = ["The end\nfirst", "the END", "春眠不覚暁処処聞啼鳥\nThe end.\n\nnew", "春眠不覚暁処処聞啼鳥\nend", "first\nfirst\nlast one"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for percent in (80, 60, 100):
+        got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.deduplicate_lines(rows, percent).collect()}
+        assert got == {0: (texts[0], 0), 2: (texts[2], 0), 3: ("end", 1), 4: ("last one", 2)}
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_products, "VECTOR_BLOCK", 100)
     monkeypatch.setattr(top_products, "QUERY_BLOCK", 7)
