@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.components import connected_components
-from orderflow.operators.sequences import running_within_key
+from orderflow.operators.sequences import latest_within_key, running_within_key
 from orderflow.session import checkpoint_root
 
 # A line's quote marks: one '>' for each level, spaces between them.
@@ -30,22 +30,46 @@ def passage_hash(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def message_passages(lines: DataFrame) -> DataFrame:
+    """message_id, level, chars, in_context and key of each line that has letters or digits.
+
+    A line has one key of its own, and one together with all that its message quotes one
+    level deeper, if anything: a message and its quote in a reply then share both.
+    """
+    hashed = lines.select("message_id", "line_no", "level", F.length("line").alias("chars"), passage_hash(F.col("line")).alias("passage"))
+    whole = hashed.where("passage is not null").groupBy("message_id").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "level", "chars", "passage"))).alias("lines"))
+
+    def quoted_at(level: Column) -> Column:
+        return F.xxhash64(F.transform(F.filter("lines", lambda x: x.level == level), lambda x: x.passage))
+
+    levels = whole.withColumn("levels", F.array_distinct(F.transform("lines", lambda x: x.level)))
+    placed = levels.select(
+        "message_id", F.map_from_arrays("levels", F.transform("levels", quoted_at)).alias("blocks"), F.explode("lines").alias("x"))
+    deeper = F.try_element_at("blocks", F.col("x.level") + 1)
+    keys = F.array(F.col("x.passage"), F.when(deeper.isNotNull(), F.xxhash64("x.passage", deeper)))
+    return placed.select("message_id", "x.level", "x.chars", F.posexplode(keys).alias("in_context", "key")).where("key is not null")
+
+
 def quote_parents(lines: DataFrame) -> DataFrame:
     """message_id and parent_id: the earlier message whose own lines a message quotes at its first level.
 
-    A passage belongs to the first message that has it as its own words. If a message
-    quotes several, the parent is the one with the most quoted characters, then the
-    latest. Passages are grouped by hash before they are joined, so a passage that
-    many messages share adds one original, not all of them.
+    A passage belongs to the latest earlier message that has it as its own words. If a
+    message quotes several, the parent is the one with the most quoted characters whose
+    own quotes are those of the next level, then with the most quoted characters, then
+    the latest. The originals are found by one pass over the sorted passages, so one that
+    many messages share adds one original to each quote, not all of them.
     """
-    hashed = lines.select("message_id", "level", F.length("line").alias("chars"), passage_hash(F.col("line")).alias("passage"))
-    hashed = hashed.where("passage is not null")
-    originals = hashed.where("level = 0").groupBy("passage").agg(F.min("message_id").alias("parent_id"))
-    quotes = hashed.where("level = 1").join(originals, "passage").where("parent_id < message_id")
-    shared = quotes.groupBy("message_id", "parent_id").agg(F.sum("chars").alias("chars"))
-    return shared.groupBy("message_id").agg(F.max(F.struct("chars", "parent_id")).alias("best")).select(
-        "message_id", "best.parent_id"
-    )
+    passages = message_passages(lines).withColumns({
+        # A message's quotes come before its own words, which they cannot stem from.
+        "depth": -F.col("level"), "original": F.when(F.col("level") == 0, F.col("message_id"))})
+    found = latest_within_key(passages, "key", ["message_id", "depth"], "original")
+    quotes = found.where("level = 1").where("_latest is not null")
+    shared = quotes.groupBy("message_id", F.col("_latest").alias("parent_id")).agg(
+        F.sum(F.col("chars") * F.col("in_context")).alias("context_chars"),
+        F.sum(F.col("chars") * (1 - F.col("in_context"))).alias("chars"))
+    best = F.max(F.struct("context_chars", "chars", "parent_id"))
+    return shared.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id")
 
 
 def own_texts(lines: DataFrame) -> DataFrame:

@@ -65,3 +65,25 @@ def running_within_key(df: DataFrame, key: str, order: list[str], value: str | N
             ),
         )
     return out.drop("_pid", "_lrn", "_llag", "_lsum", "_cn", "_cprev", "_cs")
+
+
+def latest_within_key(df: DataFrame, key: str, order: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_latest``: the greatest non-null ``value`` of the row and those before it in its key, by ``order``; null if none.
+
+    Rows with a null key are not expected. Between partitions, only the greatest key of
+    all earlier ones with its greatest value is carried on: no other key continues.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    # The range split is sampled at run time; the checkpoint fixes it for the passes below.
+    staged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+    w = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = staged.groupBy("_pid").agg(F.max(F.struct(F.col(key).alias("key"), F.col(value).alias("value"))).alias("_end"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: bounded by the partition count.
+    carry = ends.select("_pid", F.max("_end").over(before).alias("_carry"))
+    carried = F.when(F.col("_carry.key") == F.col(key), F.col("_carry.value"))
+    out = staged.withColumn("_own", F.max(value).over(w)).join(F.broadcast(carry), "_pid")
+    return out.withColumn("_latest", F.greatest("_own", carried)).drop("_pid", "_own", "_carry")

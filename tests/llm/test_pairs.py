@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from orderflow.llm import line_dedup, near_duplicates, quote_links, top_products
+from orderflow.operators.sequences import latest_within_key
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,25 @@ def test_conversations_from_quotes(spark):
     ]
 
 
+def test_replies_stay_in_their_copy_of_a_conversation(spark):
+    # Made-up messages: a conversation and its copy, then two at once with the same short answer.
+    talk = [("user", "How do I sort?"), ("helper", "> How do I sort?\n\nUse order by."),
+            ("user", ">> How do I sort?\n> Use order by.\n\nThanks")]
+    rows = [(i, *turn) for i, turn in enumerate(talk + talk, 1)] + [
+        (11, "user", "Is it red?"), (12, "user", "Is it blue?"), (13, "helper", "> Is it red?\nYes"),
+        (14, "helper", "> Is it blue?\nYes"), (15, "user", ">> Is it red?\n> Yes\nGood")]
+    got = quote_links.linked_conversations(spark.createDataFrame(rows, "message_id long, role string, text string"))
+    assert {r.message_id: r.parent_id for r in got.collect()} == {
+        1: None, 2: 1, 3: 2, 4: None, 5: 4, 6: 5, 11: None, 12: None, 13: 11, 14: 12, 15: 13}
+
+
+def test_latest_value_across_partitions(spark):
+    rows = [(k, i, i if i % 7 == 3 else None) for k, n in ((1, 5), (2, 300), (3, 2), (4, 40)) for i in range(n)]
+    frame = spark.createDataFrame(rows, "k int, i int, v int")
+    for r in latest_within_key(frame, "k", ["i"], "v", partitions=9).collect():
+        assert r._latest == max((i for i in range(r.i + 1) if i % 7 == 3), default=None)
+
+
 def test_similar_lines_share_a_first_step():
     """Made-up lines of random words: any two of a similarity of 0.8 must meet under a step."""
     random = np.random.default_rng(3)
