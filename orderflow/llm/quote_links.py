@@ -52,10 +52,11 @@ def message_passages(lines: DataFrame) -> DataFrame:
 
 
 def quote_parents(lines: DataFrame) -> DataFrame:
-    """message_id and parent_id: the earlier message whose own lines a message quotes at its first level.
+    """message_id and parent_id: the earlier message whose own lines a message quotes at the first level that has any known.
 
-    A passage belongs to the latest earlier message that has it as its own words. If a
-    message quotes several, the parent is the one with the most quoted characters whose
+    If the answered message is missing or empty, what it quoted itself stands one level
+    deeper and still names the conversation. A passage belongs to the latest earlier
+    message that has it as its own words. If a level quotes several, the parent is the one with the most quoted characters whose
     own quotes are those of the next level, then with the most quoted characters, then
     the latest. The originals are found by one pass over the sorted passages, so one that
     many messages share adds one original to each quote, not all of them.
@@ -64,11 +65,11 @@ def quote_parents(lines: DataFrame) -> DataFrame:
         # A message's quotes come before its own words, which they cannot stem from.
         "depth": -F.col("level"), "original": F.when(F.col("level") == 0, F.col("message_id"))})
     found = latest_within_key(passages, "key", ["message_id", "depth"], "original")
-    quotes = found.where("level = 1").where("_latest is not null")
-    shared = quotes.groupBy("message_id", F.col("_latest").alias("parent_id")).agg(
+    quotes = found.where("level > 0").where("_latest is not null")
+    shared = quotes.groupBy("message_id", "depth", F.col("_latest").alias("parent_id")).agg(
         F.sum(F.col("chars") * F.col("in_context")).alias("context_chars"),
         F.sum(F.col("chars") * (1 - F.col("in_context"))).alias("chars"))
-    best = F.max(F.struct("context_chars", "chars", "parent_id"))
+    best = F.max(F.struct("depth", "context_chars", "chars", "parent_id"))
     return shared.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id")
 
 

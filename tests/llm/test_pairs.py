@@ -121,6 +121,14 @@ def test_replies_stay_in_their_copy_of_a_conversation(spark):
         1: None, 2: 1, 3: 2, 4: None, 5: 4, 6: 5, 11: None, 12: None, 13: 11, 14: 12, 15: 13}
 
 
+def test_deeper_quotes_link_where_the_answered_message_is_missing(spark):
+    # Made-up messages: the one that 2 answers is missing, the one that 4 answers is empty.
+    rows = [(1, "user", "Is it red?"), (2, "user", ">> Is it red?\n> It may be.\nGood"), (3, "helper", None),
+            (4, "user", ">>> Is it red?\n>> Good\n> \nHello?"), (5, "user", ">> Never seen\n> Nor this\nNew")]
+    got = quote_links.linked_conversations(spark.createDataFrame(rows, "message_id long, role string, text string"))
+    assert {r.message_id: r.parent_id for r in got.collect()} == {1: None, 2: 1, 3: None, 4: 2, 5: None}
+
+
 def test_latest_value_across_partitions(spark):
     rows = [(k, i, i if i % 7 == 3 else None) for k, n in ((1, 5), (2, 300), (3, 2), (4, 40)) for i in range(n)]
     frame = spark.createDataFrame(rows, "k int, i int, v int")
