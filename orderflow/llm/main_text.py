@@ -43,6 +43,7 @@ class Element:
     tag: str
     parent: Element | None = None
     wanted: bool = True
+    named: bool = False  # by its name no part of an article
     parts: list[str | Element] = field(default_factory=list)
     chars: int = 0
     linked: int = 0
@@ -77,8 +78,8 @@ def parse(html: str) -> Element:
         names = " ".join(filter(None, (part for match in NAMES.findall(found[3]) for part in match)))
         inside_article = at.tag in ("article", "main") or at.tag == "section"
         wanted = (tag not in LEFT_OUT and not (tag == "header" and not inside_article)
-                  and not UNWANTED.search(names) and not HIDDEN.search(found[3]))
-        child = Element(tag, at, wanted)
+                  and not HIDDEN.search(found[3]))
+        child = Element(tag, at, wanted, tag not in ("article", "main") and bool(UNWANTED.search(names)))
         at.parts.append(child)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, end)
@@ -95,6 +96,7 @@ def _measure(root: Element) -> list[Element]:
     for element in order:
         order.extend(part for part in element.parts if isinstance(part, Element) and part.wanted)
     for element in reversed(order):
+        element.chars = element.linked = element.commas = 0
         for part in element.parts:
             if isinstance(part, str):
                 element.chars += len(part) - part.count(" ") + len(part.split()) - 1 if part.strip() else 0
@@ -108,6 +110,56 @@ def _measure(root: Element) -> list[Element]:
     return order
 
 
+def _is_loose(element: Element) -> bool:
+    """Does the element hold text outside paragraphs?"""
+    return element.tag not in PARAGRAPHS and any(isinstance(p, str) and len(p.strip()) > 25 for p in element.parts)
+
+
+def _points(element: Element) -> float:
+    """What a paragraph, or text outside one, is worth."""
+    if element.chars and (element.tag in PARAGRAPHS or _is_loose(element)):
+        return 1 + element.commas + element.chars / 100
+    return 0.0
+
+
+def leave_out_named(root: Element) -> list[Element]:
+    """Leave out the elements with an unwanted name, and return them.
+
+    Names also tell of a page's layout ("content with-sidebar"), so an element that holds
+    most of the page's points stays, unless an article of some length stands elsewhere.
+    Inner elements are judged first, and what is left out of them no longer counts for those
+    around: many small comments go even if they outweigh the article together.
+    """
+    order = _measure(root)
+    held = {id(x): _points(x) for x in order}
+    gone = dict.fromkeys(held, 0.0)
+    page = sum(held.values())
+    articles = [x for x in order if x.tag in ("article", "main")]
+
+    def apart(x: Element, y: Element) -> bool:
+        return x not in _line_up(y) and y not in _line_up(x)
+
+    left_out = []
+    for x in reversed(order):
+        points = held[id(x)]
+        if x.named and (2 * points <= page - gone[id(x)] or any(5 * a.chars >= x.chars and apart(a, x) for a in articles)):
+            x.wanted = False
+            left_out.append(x)
+            gone[id(x)] += points
+        elif x.parent:
+            held[id(x.parent)] += points
+        if x.parent:
+            gone[id(x.parent)] += gone[id(x)]
+    return left_out
+
+
+def _line_up(element: Element | None) -> Iterator[Element]:
+    """The element and all that hold it."""
+    while element:
+        yield element
+        element = element.parent
+
+
 def best_container(root: Element) -> list[Element]:
     """The highest-scoring container and the siblings that belong to it, in page order.
 
@@ -117,10 +169,8 @@ def best_container(root: Element) -> list[Element]:
     """
     order = _measure(root)
     for element in order:
-        loose = element.tag not in PARAGRAPHS and any(isinstance(p, str) and len(p.strip()) > 25 for p in element.parts)
-        if element.chars and (element.tag in PARAGRAPHS or loose):
-            points = 1 + element.commas + element.chars / 100
-            holder, share = (element if loose else element.parent), 1.0
+        if points := _points(element):
+            holder, share = (element.parent if element.tag in PARAGRAPHS else element), 1.0
             while holder and share > 0.1:
                 holder.score += points * share
                 holder, share = holder.parent, share / 2
@@ -167,7 +217,15 @@ def text_blocks(elements: list[Element]) -> list[str]:
 
 
 def main_text(html: str) -> str:
-    return " ".join(text_blocks(best_container(parse(html.replace("\0", "")))))
+    """The text of the page's article; if names leave nothing of the page, they do not count."""
+    root = parse(html.replace("\0", ""))
+    left_out = leave_out_named(root)
+    text = " ".join(text_blocks(best_container(root)))
+    if text or not left_out:
+        return text
+    for element in left_out:
+        element.wanted = True
+    return " ".join(text_blocks(best_container(root)))
 
 
 @F.arrow_udf(StringType())

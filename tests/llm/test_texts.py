@@ -73,6 +73,15 @@ def test_base_secrets_and_learned_formats(spark):
     ("<body><div class='cookie-notice'>ok?</div><div id=main><p>A long paragraph, with commas, that is the text.</p>"
      "<div class=ad>Buy</div><p>More.</p></div><section id=comments><p>first, great, post, really</p></section>",
      "A long paragraph, with commas, that is the text. More."),
+    ("<div class='content with-sidebar'><div class='post comments-open'><p>The text, all of it.</p><p>And more.</p></div>"
+     "<div class=sidebar><p>Other</p></div></div>", "The text, all of it. And more."),
+    ("<article class='post hentry comments-open'><p>The text.</p></article><div class=related><p>Other, longer, texts</p></div>",
+     "The text."),
+    ("<article><p>A text that is short.</p></article><div id=comments><p>One, two, three, four, five, six, seven</p></div>",
+     "A text that is short."),
+    ("<div class=content-area><h1>T</h1><p>The text, in short.</p></div><div id=comments>" + "<div class=comment><p>Me, too</p></div>" * 9
+     + "</div>", "T The text, in short."),
+    ("<div class=widget><p>One.</p></div><div class=widget><p>Two.</p></div>", "One. Two."),
     ("<article><p>a<script>if (a<b) '</p>'</script> c<!-- x > y --></p><p hidden>no</p><p>unclosed", "a c unclosed"),
 ])
 def test_main_text(html, text):
