@@ -24,6 +24,8 @@ COMMON_WORDS = {
 MIN_JUDGED_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.26
+# References of more languages are joined as the sizes suggest, not broadcast.
+BROADCAST_LANGUAGES = 10_000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SPACE_CHARS = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -60,11 +62,11 @@ def _repeated_words(windows: Column, n: Column) -> Column:
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
-    """Per row: doc_id, language group, word and repetition counts, and the two histograms of the text."""
+    """Per row: doc_id, language (empty if null), word and repetition counts, and the two histograms of the text."""
     text = F.coalesce("text", F.lit(""))
     split = documents.select(
         "doc_id",
-        F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("other").alias("language"),
+        F.coalesce("lang", F.lit("")).alias("language"),
         text.alias("text"),
         F.filter(F.split(text, _SPACE), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_SPACE_CHARS)) != "").alias("lines"),
@@ -119,7 +121,7 @@ def _common_counts() -> Column:
 
 
 def language_references(counts: DataFrame) -> DataFrame:
-    """Summed histograms of all texts of each language: at most one row per listed language and one for the rest."""
+    """Summed histograms of all texts of each language, and of those without one."""
     bins = len(next(iter(COMMON_WORDS.values()))) + 1
     return counts.groupBy("language").agg(
         F.array(*(F.sum(F.col("characters")[i]) for i in range(6))).alias("usual_characters"),
@@ -148,16 +150,19 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     its words in five-word windows that occur twice or more. Otherwise it is kept
     unless it has at least MIN_JUDGED_WORDS words and its character classes or its
     common words lie too far from those of all texts in its language. Languages
-    without a word list, or null, share one reference and are judged by characters
-    alone. A null or empty text has no words and fails.
+    without a word list are judged by characters alone, and so are texts without a
+    language, which share one reference. A null or empty text has no words and fails.
     """
     checkpoint_root(documents.sparkSession)
     counts = text_counts(documents).checkpoint()
-    judged = counts.join(F.broadcast(language_references(counts)), "language").select(
+    references = language_references(counts).checkpoint()
+    if references.count() <= BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
+    judged = counts.join(references, "language").select(
         "*",
         jensen_shannon("characters", "usual_characters").alias("character_distance"),
-        F.when(F.col("language") == "other", 0.0).otherwise(
-            jensen_shannon("common", "usual_common")).alias("word_distance"),
+        F.when(F.col("language").isin(*COMMON_WORDS), jensen_shannon("common", "usual_common")).otherwise(
+            0.0).alias("word_distance"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -109,6 +109,19 @@ def test_rule_counts_equal_plain_counts(documents, odd_texts):
         assert not (failed and rows[i].kept)
 
 
+def test_each_language_has_its_own_usual_characters(spark, monkeypatch):
+    # Made-up texts: many of small letters in one language, a few of digits in another.
+    letters = " ".join("".join(x) for x in zip("abcdefghijklmnopqrstuvwxyz" * 3, "bcdefghijklmnopqrstuvwxy" * 4))
+    digits = " ".join(str(1000 + i) for i in range(80))
+    rows = [(i, letters, "xx") for i in range(40)] + [(40, digits, "yy"), (41, digits, "yy"), (42, digits, "xx"), (43, letters, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for most in (quality_rules.BROADCAST_LANGUAGES, 0):
+        monkeypatch.setattr(quality_rules, "BROADCAST_LANGUAGES", most)
+        got = {r.doc_id: r for r in quality_rules.judge_quality(documents).collect()}
+        assert len(got) == 44 and [i for i in got if not got[i].kept] == [42]
+        assert all(got[i].character_distance == pytest.approx(0, abs=1e-6) for i in (40, 41, 43))
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     scored = [r for r in quality_model.document_quality(spark, sf01).collect() if r.held_out and r.doc_id in labels]
