@@ -38,8 +38,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return encode_documents(docs).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
+    """Token ids of every document of the mix, and the text decoded from them."""
+    return encode_documents(docs).select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").cast("string").alias("decoded"))
 
 
 STAGES = [

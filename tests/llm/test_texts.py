@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderflow.llm import byte_pairs, main_text, mixing, quality_model, quality_rules, secret_scan
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copies int"
@@ -41,6 +42,12 @@ def test_tokens_equal_those_of_the_reference_encoder(documents, odd_texts):
         assert bytes(rows[i].decoded) == (text or "").encode()
 
 
+def test_corpus_holds_the_decoded_texts(spark, documents, odd_texts):
+    rows = corpus_pipeline.encode(spark, documents, "").collect()
+    assert {r.doc_id: r.decoded for r in rows} == {i: text or "" for i, text in enumerate(odd_texts)}
+    assert all(r.n_tokens == len(r.token_ids) for r in rows)
+
+
 def test_merges_that_open_an_earlier_merge():
     ranks = {bytes([b]): b for b in range(256)} | {b"bcd": 256, b"cd": 257, b"ab": 258, b"aa": 259}
     got = byte_pairs.replay_merges([b"bcdbcd", b"aaaaa", b"abcd"], ranks, byte_pairs.token_pairs(ranks))
