@@ -55,7 +55,7 @@ def merge_order_changes(spark: SparkSession, changes: DataFrame, root: str) -> D
     if parts:
         kept = stored.where(F.col(PARTITION).isin(parts)).join(changed_ids, on="order_id", how="left_anti")
         content = kept.unionByName(upserts.where(F.col(PARTITION).isin(parts)))
-        replace_partitions(spark, ORDERS_TABLE, content.checkpoint(eager=True), parts, root)
+        replace_partitions(spark, ORDERS_TABLE, content, parts, root)
     return spark.createDataFrame([(p,) for p in parts], f"{PARTITION} string")
 
 

@@ -1,10 +1,12 @@
-"""Catalog tables of the warehouse: external Parquet tables partitioned by month.
-
-Every write goes to a folder made by that write (``<root>/<table>/v-<id>``);
-published data is never changed in place and nothing is deleted. A table is
-switched to new data by catalog statements that re-point its partitions, so a
-reader sees a partition's old files or its new files, never a half-written folder.
-Folders no longer referenced can be removed by a separate retention job.
+"""Catalog tables of the warehouse: Parquet data partitioned by month or by load, behind one view each.
+
+A table is a view over its current version, a partitioned table of its own. Every write
+goes to a new folder, and readers see it through a single catalog statement: a
+partition is added or moved in place, anything larger becomes a new version that the
+view is switched to. So a table is wholly old or wholly new wherever a write stops, and
+running the write again completes it. A new version shares the folders of all
+partitions that did not change. Nothing is deleted: versions and folders that no view
+shows are left to a retention job. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -28,88 +30,78 @@ def ensure_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def stream_partition(checkpoint_dir: str, batch_id: int) -> str:
+    """Partition of one micro-batch: the same when it is retried, another for a stream with another checkpoint."""
+    return f"batch-{zlib.crc32(checkpoint_dir.encode()):08x}-{batch_id:09d}"
 
 
-def new_version_path(root: str, name: str) -> str:
+def new_folder(root: str, name: str) -> str:
     return f"{root}/{name.replace('.', '/')}/v-{uuid.uuid4().hex}"
 
 
-def _spec(value: str) -> str:
-    return f"PARTITION ({PARTITION} = '{value}')"
+def _new_version(spark: SparkSession, name: str, columns: str, path: str) -> str:
+    """A table that no view shows yet, with the partitions found under ``path``."""
+    version = f"{name}_v{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
+    return version
 
 
-def _partition_values(spark: SparkSession, name: str) -> list[str]:
-    rows = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    return [r[0].split("=", 1)[1] for r in rows]
+def _show_version(spark: SparkSession, name: str, version: str) -> None:
+    """Switch readers of ``name`` to another version, in one statement."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT * FROM {version}")
 
 
-def swap_partitions(spark: SparkSession, name: str, path: str, replaced: list[str], written: list[str]) -> None:
-    """Re-point partitions to the folders under ``path``; metadata only.
+def current_version(spark: SparkSession, name: str) -> str:
+    """The partitioned table that ``name`` shows."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").first()[1].split()[-1]
 
-    A partition that exists is moved to its new folder in one statement, so its rows
-    are the old or the new ones at any time. New partitions are added before old
-    ones that have no successor are dropped: a stop in between never loses rows, and
-    running the same job again completes the switch.
-    """
-    existing = set(_partition_values(spark, name))
-    added = [p for p in written if p not in existing]
-    if added:
-        adds = " ".join(f"{_spec(p)} LOCATION '{path}/{PARTITION}={p}'" for p in added)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
-    for p in existing.intersection(written):
-        spark.sql(f"ALTER TABLE {name} {_spec(p)} SET LOCATION '{path}/{PARTITION}={p}'")
-    gone = [p for p in replaced if p in existing and p not in written]
-    if gone:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_spec(p) for p in gone)}")
-    spark.catalog.refreshTable(name)
 
-
-def stream_partition(checkpoint_dir: str, batch_id: int) -> str:
-    """Partition of one micro-batch: the same when it is retried, another for a stream with another checkpoint."""
-    return f"batch-{zlib.crc32(checkpoint_dir.encode()):08x}-{batch_id:09d}"
+def _spec(part: str) -> str:
+    return f"PARTITION ({PARTITION} = '{part}')"
 
 
-def _partition_folders(spark: SparkSession, path: str) -> list[str]:
-    """Partition values of the ``part=<value>`` folders under ``path`` (a metadata listing)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{PARTITION}="
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    return sorted(unescape(n[len(prefix):]) for n in names if n.startswith(prefix))
+def partition_values(spark: SparkSession, name: str) -> list[str]:
+    return [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {current_version(spark, name)}").collect()]
 
 
-def write_version(df: DataFrame, path: str) -> list[str]:
-    """Write ``df`` (with a ``part`` column) as a new partitioned folder; return its partition values."""
-    df.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
-    return _partition_folders(df.sparkSession, path)
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
 
 
-def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> str:
+def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> None:
     """Replace table ``name`` wholly with ``df`` (which carries a ``part`` column)."""
-    path = new_version_path(root, name)
-    written = write_version(df, path)
-    if not table_exists(spark, name):
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return path
-    swap_partitions(spark, name, path, _partition_values(spark, name), written)
-    return path
+    path = new_folder(root, name)
+    df.write.partitionBy(PARTITION).parquet(path)
+    _show_version(spark, name, _new_version(spark, name, _columns(df), path))
+
+
+def replace_partition(spark: SparkSession, name: str, df: DataFrame, part: str, root: str) -> None:
+    """Make ``df`` (without a ``part`` column) the rows of one partition of ``name``, which may be new."""
+    path = new_folder(root, name)
+    df.write.parquet(path)
+    version = current_version(spark, name)
+    if part in partition_values(spark, name):
+        spark.sql(f"ALTER TABLE {version} {_spec(part)} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"ALTER TABLE {version} ADD {_spec(part)} LOCATION '{path}'")
+    spark.catalog.refreshTable(version)
 
 
 def replace_partitions(spark: SparkSession, name: str, df: DataFrame, parts: list[str], root: str) -> None:
-    """Replace only partitions ``parts`` of ``name`` with the rows of ``df`` in them."""
-    if not parts:
-        return
-    path = new_version_path(root, name)
-    written = write_version(df.where(F.col(PARTITION).isin(parts)), path)
-    swap_partitions(spark, name, path, parts, written)
+    """Replace partitions ``parts`` of ``name`` with the rows of ``df`` (which carries a ``part`` column), all at once."""
+    path = new_folder(root, name)
+    df.write.partitionBy(PARTITION).parquet(path)
+    old = current_version(spark, name)
+    kept = []
+    for part in set(partition_values(spark, name)).difference(parts):
+        where = spark.sql(f"DESCRIBE TABLE EXTENDED {old} {_spec(part)}").where("col_name = 'Location'").first()[1]
+        kept.append(f"{_spec(part)} LOCATION '{where}'")
+    new = _new_version(spark, name, _columns(spark.table(old)), path)
+    if kept:
+        spark.sql(f"ALTER TABLE {new} ADD {' '.join(kept)}")
+    _show_version(spark, name, new)
 
 
 # Warehouse tables and their columns (besides the partition column), created empty when missing.
@@ -142,12 +134,8 @@ def create_warehouse(spark: SparkSession, root: str, prefix: str = "") -> None:
     for table, columns in (WAREHOUSE_TABLES | refused).items():
         name = prefix + table
         ensure_database(spark, name.split(".")[0], root)
-        if not table_exists(spark, name):
-            path = new_version_path(root, name)
-            spark.sql(
-                f"CREATE TABLE {name} ({columns}, {PARTITION} string) USING parquet PARTITIONED BY ({PARTITION}) "
-                f"LOCATION '{path}'"
-            )
+        if not spark.catalog.tableExists(name):
+            publish_table(spark, name, spark.createDataFrame([], f"{columns}, {PARTITION} string"), root)
 
 
 def compact_batches(spark: SparkSession, name: str, root: str, keep_last: int = 10, prefix: str = "batch-") -> int:
@@ -156,13 +144,10 @@ def compact_batches(spark: SparkSession, name: str, root: str, keep_last: int =
     Rows are unchanged. The newest batches stay separate, so a retried batch can
     still replace its own partition. Returns the number of partitions folded.
     """
-    batches = sorted(p for p in _partition_values(spark, name) if p.startswith(prefix))
-    old = batches[:-keep_last] if keep_last > 0 else batches
+    batches = sorted(part for part in partition_values(spark, name) if part.startswith(prefix))
+    old = batches[: max(len(batches) - keep_last, 0)]
     if len(old) < 2:
         return 0
-    target = f"compacted-{uuid.uuid4().hex}"
-    rows = spark.table(name).where(F.col(PARTITION).isin(old)).withColumn(PARTITION, F.lit(target))
-    path = new_version_path(root, name)
-    written = write_version(rows, path)
-    swap_partitions(spark, name, path, old, written)
+    rows = spark.table(name).where(F.col(PARTITION).isin(old))
+    replace_partitions(spark, name, rows.withColumn(PARTITION, F.lit(f"compacted-{uuid.uuid4().hex}")), old, root)
     return len(old)

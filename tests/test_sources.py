@@ -12,14 +12,17 @@ from orderflow.sources.warehouse import WAREHOUSE_TABLES
 
 
 def test_landing_folder_listing(spark, tmp_path):
-    # Made-up landing files for the test.
+    # Made-up landing files for the test, one of them empty and one hidden.
     (tmp_path / "order_1.json").write_text('{"id": "o1"}')
     (tmp_path / "order_2.json").write_text('{"id":\n "o2"}')
     (tmp_path / "customer_1.json").write_text('{"id": "c1"}')
     (tmp_path / "order_3.json").write_text("")
+    (tmp_path / "order é+ 100%25.json").write_text("{}")
+    (tmp_path / ".order_1.json.swp").write_text("half")
     os.utime(tmp_path / "order_1.json", (1_700_000_000, 1_700_000_000))
-    got = {r.file_name: r for r in read_landing_folder(spark, str(tmp_path), "order*.json").collect()}
-    assert set(got) == {"order_1.json", "order_2.json"}
+    got = {r.file_name: r for r in read_landing_folder(spark, str(tmp_path)).collect()}
+    assert set(got) == {f.name for f in tmp_path.iterdir()} and len(got) == 6
+    assert got["order_3.json"].body == "" and got["order é+ 100%25.json"].body == "{}"
     assert got["order_2.json"].body == '{"id":\n "o2"}'
     assert got["order_1.json"].landed_at.timestamp() == 1_700_000_000
 
@@ -68,7 +71,7 @@ def test_primary_key_gate(spark):
 def test_compaction_keeps_rows_and_folds_old_batches(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    from orderflow.sources.warehouse import PARTITION, compact_batches, publish_table, replace_partitions
+    from orderflow.sources.warehouse import PARTITION, compact_batches, partition_values, publish_table, replace_partition
 
     root = str(tmp_path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS feed LOCATION '{root}/feed.db'")
@@ -76,11 +79,11 @@ def test_compaction_keeps_rows_and_folds_old_batches(spark, tmp_path):
     publish_table(spark, "feed.compaction_probe", base, root)
     for b in range(5):
         part = f"batch-{b:09d}"
-        rows = spark.createDataFrame([(b, "a"), (b, "b")], "n int, v string").withColumn(PARTITION, F.lit(part))
-        replace_partitions(spark, "feed.compaction_probe", rows, [part], root)
+        rows = spark.createDataFrame([(b, "a"), (b, "b")], "n int, v string")
+        replace_partition(spark, "feed.compaction_probe", rows, part, root)
     before = sorted(tuple(r) for r in spark.table("feed.compaction_probe").drop(PARTITION).collect())
     assert compact_batches(spark, "feed.compaction_probe", root, keep_last=2) == 3
     after = sorted(tuple(r) for r in spark.table("feed.compaction_probe").drop(PARTITION).collect())
-    parts = [r[0] for r in spark.sql("SHOW PARTITIONS feed.compaction_probe").collect()]
+    parts = partition_values(spark, "feed.compaction_probe")
     assert after == before
-    assert len(parts) == 4 and sum(p.startswith("part=batch-") for p in parts) == 2
+    assert len(parts) == 4 and sum(p.startswith("batch-") for p in parts) == 2
