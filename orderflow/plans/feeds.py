@@ -128,23 +128,17 @@ def late_arriving_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish snapshot-diff order changes to the orders topic and deliver them to the live feed.
+    """Publish snapshot-diff order changes to the orders topic and deliver them to the live table.
 
-    The topic, the live feed table and the stream checkpoint live under
-    ``work_dir`` (default: a folder under the checkpoint root). Each run appends to
-    them; the rows returned are those of this run.
+    The topic, the live table and the stream checkpoint live under ``work_dir``
+    (default: a folder under the checkpoint root). Runs add to them; the rows returned
+    are the changes between the tables in ``base_dir``.
     """
-    from orderflow.streaming.changes import publish_changes, read_live_feed, replay_change_feed
+    from orderflow.streaming.changes import publish_and_deliver
 
-    work = work_dir or f"{checkpoint_root(spark)}/order-change-feed"
-    events = changes.capture_changes(
-        read_table(spark, base_dir, "orders_snapshot"), read_table(spark, base_dir, "raw_orders")
-    )
-    run_ms = _ms(datetime.now(timezone.utc))
-    publish_changes(events, f"{work}/topic", run_ms)
-    replay_change_feed(spark, f"{work}/topic", f"{work}/tables", f"{work}/checkpoint")
-    delivered = read_live_feed(spark).where(F.col("ts_ms") == run_ms).select("order_id", "op", *changes.ORDER_ROW_COLUMNS)
-    return delivered.checkpoint(eager=True)
+    return publish_and_deliver(
+        read_table(spark, base_dir, "orders_snapshot"), read_table(spark, base_dir, "raw_orders"),
+        work_dir or f"{checkpoint_root(spark)}/order-change-feed", _ms(datetime.now(timezone.utc)))
 
 
 def landing_outcomes_daily(spark: SparkSession, base_dir: str) -> DataFrame:
