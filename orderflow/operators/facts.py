@@ -1,7 +1,7 @@
 """Fact tables: one typed row per key, refusing keys that carry conflicting rows.
 
 A key is accepted when all of its rows are the same row. The check is one
-aggregation per key of ``min`` and ``max`` over the whole row as a struct, which
+aggregation per key of the least and greatest 64-bit digest of its rows, which
 Spark combines map-side, so a key holding a large share of the rows never lands
 whole in one task. Refused keys are returned with their rows for quarantine.
 """
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.joins import semi_join_filtered
 from orderflow.operators.staging import basket_cost, explode_lines
 
 
@@ -33,19 +34,17 @@ def one_row_per_key(df: DataFrame, key: str, compare: dict[str, Column] | None =
     """
     compare = compare or {}
     cols = [c for c in df.columns if c != key]
-    values = F.struct(*[F.col(c) for c in cols])
-    comparable = F.struct(*[compare.get(c, F.col(c)).alias(c) for c in cols]) if compare else values
     keyed = df.where(F.col(key).isNotNull())
-    stats = keyed.groupBy(key).agg(
-        (F.min_by(values, comparable) if compare else F.min(values)).alias("val"),
-        F.min(comparable).alias("lo"),
-        F.max(comparable).alias("hi"),
-    )
-    same = F.col("lo").eqNullSafe(F.col("hi"))
-    accepted = stats.where(same).select(key, *[F.col("val")[c].alias(c) for c in cols])
-    refused_keys = stats.where(~same).select(key)
-    refused = keyed.join(refused_keys, on=key, how="left_semi")
-    return Refusal(accepted, refused)
+    # The hash skips nulls and runs on from one list into the next, so it also takes in where both are.
+    lists = [F.size(form) for form in compare.values()]
+    digest = F.xxhash64(*[compare.get(c, F.col(c)) for c in cols], *[F.col(c).isNull() for c in cols], *lists)
+    ends = [F.min("_digest").alias("lo"), F.max("_digest").alias("hi")]
+
+    # Each row is carried once, beside its digest.
+    rows = keyed.select(key, F.struct(*cols).alias("_row"), digest.alias("_digest"))
+    accepted = rows.groupBy(key).agg(F.first("_row").alias("row"), *ends).where("lo = hi").select(key, "row.*")
+    refused_keys = rows.groupBy(key).agg(*ends).where("lo != hi").select(key)
+    return Refusal(accepted, semi_join_filtered(keyed, refused_keys, [key]))
 
 
 def sorted_entries(m: Column) -> Column:

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import facts, staging
+from orderflow.session import checkpoint_root
 from orderflow.sources.tables import read_table
 
 
@@ -45,6 +46,13 @@ class Shop:
         return Shop(self.spark, self.base_dir, raw_orders=raw_orders,
                     raw_customer=self._overrides["raw_customer"], products=self._overrides["products"])
 
+    def typed_once(self) -> Shop:
+        """The same shop with its orders typed and written now, for jobs that read them several times."""
+        checkpoint_root(self.spark)
+        shop = Shop(self.spark, self.base_dir, **self._overrides)
+        shop.stg_orders = self.stg_orders.checkpoint()
+        return shop
+
     # Staging models.
     @cached_property
     def stg_customer(self) -> DataFrame:

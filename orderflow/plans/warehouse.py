@@ -77,6 +77,7 @@ def publish_fact(spark: SparkSession, shop: Shop, name: str, root: str) -> DataF
     """Replace the fact table ``name`` and the quarantine table of its refused rows; return the stored facts."""
     ensure_database(spark, "fact", root)
     spec = next(s for s in FACT_TABLES if s.name == name)
+    shop = shop if name == "fact.customer" else shop.typed_once()
     publish_table(spark, name, _partitioned(_facts_of(shop, name), spec), root)
     entity = "fact.customer" if name == "fact.customer" else "fact.orders"
     publish_table(spark, f"{entity}_refused", _quarantine_rows(_refused(shop)[name][0]), root)
@@ -125,7 +126,7 @@ def load_product_catalogue(spark: SparkSession, csv_path: str, root: str) -> Dat
 def refresh_fact_tables(spark: SparkSession, shop: Shop, root: str) -> DataFrame:
     """Rebuild fact.customer, fact.order_line and fact.orders from ``shop``; report rows and refused keys."""
     ensure_database(spark, "fact", root)
-    report = []
+    report, shop = [], shop.typed_once()
     refused = _refused(shop)
     quarantined = set()
     for spec in FACT_TABLES:
@@ -222,7 +223,7 @@ def merge_fact_tables(spark: SparkSession, shop: Shop, root: str) -> DataFrame:
     by_customer = Shop(spark, raw_customer=semi_join_filtered(shop.raw_customer, customers, ["id"]))
     by_order = Shop(spark, raw_orders=raw_orders, raw_customer=semi_join_filtered(shop.raw_customer, buyers, ["id"]))
 
-    report = []
+    by_order, report = by_order.typed_once(), []
     for spec in FACT_TABLES:
         part, ids = (by_customer, customers) if spec.name == "fact.customer" else (by_order, orders)
         counts = _merge(spark, spec, _facts_of(part, spec.name), ids, root)
