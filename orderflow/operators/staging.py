@@ -61,8 +61,8 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
     return typed_orders(raw_orders.where(F.col("id").isNotNull()))
 
 
-def typed_orders(raw_orders: DataFrame) -> DataFrame:
-    """Every raw order row typed as in the orders model, rows without an id too."""
+def typed_orders(raw_orders: DataFrame, *keep: str) -> DataFrame:
+    """Every raw order row typed as in the orders model, rows without an id too, with the columns ``keep``."""
     r = raw_orders
     return with_baskets(
         r,
@@ -74,6 +74,7 @@ def typed_orders(raw_orders: DataFrame) -> DataFrame:
             r["id"].alias("order_id"),
             strict_timestamp_ntz(r["created_date"], "created_date").alias("created_at"),
             r["customer_id"],
+            *[r[c] for c in keep],
         ],
     )
 
@@ -128,6 +129,12 @@ def basket_cost(order_products: Column, order_quantity: Column) -> Column:
     return F.when(F.size(lines) > 0, total)
 
 
+def basket_units(order_products: Column, order_quantity: Column) -> Column:
+    """Units over all lines of an order; 0 when it has none."""
+    products = F.map_keys(matched_basket(order_products, order_quantity))
+    return F.aggregate(products, F.lit(0).cast("bigint"), lambda units, p: units + to_quantity(order_quantity[p]))
+
+
 def stg_order_lines(stg_orders_df: DataFrame, stg_products_df: DataFrame) -> DataFrame:
     """Priced order lines with the catalogue's product id where the trimmed name matches.
 
