@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import analytics, audits, checks
+from orderflow.operators import analytics, audits, checks, demand
 from orderflow.operators.checks import union_all
 from orderflow.functions.states import US_STATE_CODES
 from orderflow.plans.shop import Shop
@@ -266,6 +266,17 @@ def repeat_buyer_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_customers(fit_repeat_buyer(orders), orders)
 
 
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten catalogue products for each customer that buyers of the same products also bought."""
+    shop = Shop(spark, base_dir)
+    return demand.recommend_products(shop.fact_order_line, shop.stg_products)
+
+
+def forecast_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly units of each product for the next eight weeks, and a test of the forecast on the last eight."""
+    return demand.forecast_demand(Shop(spark, base_dir).fact_order_line)
+
+
 def refused_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys the fact build refuses: customer and order ids with conflicting staged rows, and what differs."""
     from orderflow.operators.facts import conflicting_keys, sorted_entries
