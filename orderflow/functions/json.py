@@ -29,6 +29,29 @@ def whole_json(text: Column, schema: str) -> Column:
     return F.transform(F.array(both), lambda x: F.when((F.size(x) == 2) & (F.get(x, F.lit(1))["end"] == length), F.get(x, F.lit(0))))[0]
 
 
+def is_whole_json(text: Column) -> Column:
+    """True for a text that is exactly one JSON value of any type."""
+    length = F.length(text)
+    marked = F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]"))
+    both = F.from_json(marked, "array<string>", STRICT)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == length.cast("string")), F.lit(False))
+
+
+# The name of an entry, then its value if that is neither a text nor nested.
+_ENTRY = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:\s*+([^"\s,{}\[\]]*+)'
+
+
+def written_numbers(text: Column) -> Column:
+    """The numbers of a flat JSON object as written, in the order of its entries; other values are not told apart."""
+    return F.regexp_extract_all(text, F.lit(_ENTRY), F.lit(1))
+
+
+def written_decimals(number: Column) -> Column:
+    """Decimal places of a JSON number as written: 3 in 1.500, 2 in 1.15e0."""
+    exponent = F.coalesce(F.regexp_extract(number, "[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    return F.length(F.regexp_extract(number, r"\.([0-9]+)", 1)) - exponent
+
+
 def variant_map(text: Column) -> Column:
     """Parse a text that is one JSON object into ``map<string, variant>``; null for any other text."""
     length = F.length(text)

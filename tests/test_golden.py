@@ -175,3 +175,19 @@ def test_pack_baskets_later_pick_wins(spark):
     assert got["r1"].order_quantity == {"Tee": 2, "Hat": None}
     assert got["r1"].customer_id == "c2" and got["r1"].n_products == 2
     assert got["r2"].order_products == {} and got["r2"].n_products == 0
+
+
+def test_basket_problems_by_their_text(spark):
+    """Made-up basket texts, each with the problems to report."""
+    texts = {
+        '{"a":1} xyz': [("invalid_json", None)], '{"a":1}{"b":2}': [("invalid_json", None)], "{'a':1}": [("invalid_json", None)],
+        "[1]": [("not_object", None)], '"x"': [("not_object", None)], "": [("invalid_json", None)], "{}": [],
+        '{"a": 1.500, "b, \\"c\\": 1": 1.5}': [("rounded", "a")], '{"a":1.15e0,"b":15e-3}': [("rounded", "b")],
+        '{"a":1,"a":"2","b":null,"c":1e8}': [("non_numeric", "a"), ("non_numeric", "b"), ("out_of_range", "c"), ("repeated_key", "a")],
+    }
+    rows = [(text, None, None, text, None) for text in texts]
+    orders = spark.createDataFrame(rows, "id string, created_date string, customer_id string, order_products string, order_quantity string")
+    from orderflow.operators.audits import validate_baskets
+
+    got = sorted((r.order_id, r.problem, r.detail) for r in validate_baskets(orders).collect())
+    assert got == sorted((text, *problem) for text, problems in texts.items() for problem in problems)
