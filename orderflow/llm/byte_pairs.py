@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,15 @@ from orderflow.sources.tables import read_table
 
 # The split pattern that belongs to the rank files: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and digits that the ``regex`` module knows and the vocabulary's own splitter does not, as code points.
+LATER_LETTERS = re.compile("[" + "".join(
+    "-".join(chr(int(end, 16)) for end in span.split("-")) for span in """
+558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf 10940-10959
+10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f 12475-1247f 12550-12686 16ea0-16eb8
+16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128
+1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed
+1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e 2cea2-2cead 323b0-33479 3d000-3fc3f""".split()) + "]")
+UNASSIGNED = "\U000E0FFF"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Characters of text whose words are merged together, and words remembered between such blocks.
@@ -118,9 +129,15 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.pairs = token_pairs(ranks)
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.pattern = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        if not LATER_LETTERS.search(text):
+            return self.pattern.findall(text)
+        places = (match.span() for match in self.pattern.finditer(LATER_LETTERS.sub(UNASSIGNED, text)))
+        return [text[start:end] for start, end in places]
+
     def block(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers in a row."""
         if len(self.known) > REMEMBERED_WORDS:
@@ -163,11 +180,14 @@ class BytePairs:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spelled = {rank: token for token, rank in ranks.value.items()}
+            spelled = dict.fromkeys(range(max(ranks.value.values()) + 1), b"") | {rank: token for token, rank in ranks.value.items()}
+            vocabulary = pa.array(spelled.values(), pa.binary())
             for batch in batches:
-                ids, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
-                texts = (b"".join(map(spelled.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:]))
-                yield pa.array(texts, pa.binary())
+                # The tokens of all texts in a row: a text is what lies between the ends of its ids.
+                tokens = vocabulary.take(batch.values)
+                lengths = pc.binary_length(tokens).to_numpy()
+                ends = np.append(0, np.cumsum(lengths, dtype=np.int64))[batch.offsets.to_numpy()]
+                yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), tokens.buffers()[2]])
 
         self._encode, self._decode = encode, decode
 

@@ -24,7 +24,8 @@ def odd_texts() -> list[str | None]:
     pick = random.Random(1)
     parts = ["a", "the", "of", " ", "  ", "\n", "é", "漢", "🎉", "'s", "12", "$", "　", "\x1c", "#", "Word", "ß"]
     mixed = ["".join(pick.choices(parts, k=pick.randint(1, 120))) for _ in range(60)]
-    return [None, "", " \n\t", "word", "a" * 5000, "one two three four five " * 400, *mixed, mixed[0]]
+    later = ["\U0003297C\uB51D", "a\u0558b 1\U0001247F2", " \U000323B0\U00033479!"]
+    return [*later, None, "", " \n\t", "word", "a" * 5000, "one two three four five " * 400, *mixed, mixed[0]]
 
 
 @pytest.fixture(scope="module")
