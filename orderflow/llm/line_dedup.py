@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,14 @@ from orderflow.sources.tables import read_table
 # Words are ordered by how often their slot occurs; a fixed number of slots keeps the table of counts small.
 COUNT_SLOTS = 1 << 20
 BLOCK_TEXTS = 200
+# Steps looked at together, and the greatest size of the map of those that lines share.
+GROUP_STEPS = 1 << 20
+MOST_SLOT_BITS = 28
+# Lines under one step that a task compares with each other; more are cut into slices.
+TILE = 1 << 12
+# Candidates held at once.
+CANDIDATES = 1 << 20
+PARITY = ["parity0", "parity1", "parity2", "parity3"]
 
 
 def word_sets(text: bytes, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +61,10 @@ class Lines:
         """A hash of each line's set of words."""
         return self._reduced(np.add, combine([self.values], 1)) ^ self.sizes
 
-    def parities(self) -> np.ndarray:
-        """Each set as 64 bits, each the parity of the words that fall on it."""
-        return self._reduced(np.bitwise_xor, np.uint64(1) << (self.values >> np.uint64(58)))
+    def parities(self) -> list[np.ndarray]:
+        """Each set as 256 bits in four arrays, each bit the parity of the words that fall on it."""
+        part, bit = self.values >> np.uint64(62), np.uint64(1) << (self.values >> np.uint64(56) & np.uint64(63))
+        return [self._reduced(np.bitwise_xor, np.where(part == i, bit, np.uint64(0))) for i in range(len(PARITY))]
 
     def _reduced(self, function: np.ufunc, values: np.ndarray) -> np.ndarray:
         """One value for each line from those of its words."""
@@ -113,41 +123,191 @@ def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def distinct_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
-    """The first line of each set of words: its place, size, parity map and the steps between its rarest words."""
+    """The first line of each set of words: its place, size, parity maps and the steps between its rarest words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _blocks(batches, counts.value):
             prefix = prefix_lengths(lines.sizes, percent)
             yield pa.RecordBatch.from_arrays(
                 [lines.doc_ids, pa.array(lines.line_nos, pa.int32()), pa.array(lines.keys()),
-                 pa.array(lines.sizes, pa.int32()), pa.array(lines.parities()), lines.first_steps(prefix)],
-                ["doc_id", "line_no", "key", "size", "parity", "rarest"])
+                 pa.array(lines.sizes, pa.int32()), *map(pa.array, lines.parities()), lines.first_steps(prefix)],
+                ["doc_id", "line_no", "key", "size", *PARITY, "rarest"])
 
     lines = texts.mapInArrow(
-        sketch, "doc_id long, line_no int, key long, size int, parity long, rarest array<long>")
-    first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rarest"))
+        sketch, f"doc_id long, line_no int, key long, size int, {' long, '.join(PARITY)} long, rarest array<long>")
+    first = F.min(F.struct("doc_id", "line_no", "size", *PARITY, "rarest"))
     return lines.groupBy("key").agg(first.alias("x")).select("key", "x.*")
 
 
-def _similar(x: str, y: str, percent: int) -> Column:
-    """False only if sizes, the steps left from the first shared one on, or parity maps rule the similarity out.
+def _flat(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("rarest").flatten().to_numpy().view(np.uint64)
 
-    A line ``x`` that needs no more pairs has a negative size, which is similar to none.
+
+def shared_steps(lines: DataFrame) -> np.ndarray:
+    """A map of bits, by the first bits of a step, set for every step that two lines have.
+
+    Most steps are those of a single line, which can meet no other under them. The map
+    has a bit for every step at least, up to 2^MOST_SLOT_BITS; beyond that more steps of single
+    lines pass, and none that lines share is lost.
     """
-    a, b = F.col(f"{x}.size"), F.abs(f"{y}.size")
-    needed = F.ceil(F.lit(percent) * (a + b) / (100 + percent) - 1e-9)
-    left = F.least(a - F.col(f"{x}.place"), b - F.col(f"{y}.place"))
-    differ = F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity")))
-    return (left >= 3 * needed - a - b) & (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differ <= a + b - 2 * needed)
+    total = lines.agg(F.coalesce(F.sum(F.size("rarest")), F.lit(0)).alias("n")).first().n
+    group_bits = np.uint64(min(max(total // GROUP_STEPS, 1).bit_length(), MOST_SLOT_BITS - 3))
+    slot_bits = np.uint64(min(max(total.bit_length() + 1, int(group_bits) + 3), MOST_SLOT_BITS))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.sort(_flat(batch))
+            steps = np.delete(steps, np.flatnonzero(steps[2:] == steps[:-2]) + 2)  # twice is enough to know
+            groups, starts = np.unique(steps >> np.uint64(64) - group_bits, return_index=True)
+            members = pa.ListArray.from_arrays(np.append(starts, len(steps)).astype(np.int32), pa.array(steps.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int32)), members], ["group", "members"])
+
+    def mark(group: pa.Table) -> pa.Table:
+        steps = np.sort(group.column("members").combine_chunks().flatten().to_numpy().view(np.uint64))
+        shared = steps[1:][steps[1:] == steps[:-1]] >> np.uint64(64) - slot_bits
+        width = np.uint64(1) << slot_bits - group_bits
+        bits = np.zeros(int(width), bool)
+        bits[(shared & width - np.uint64(1)).astype(np.int64)] = True
+        return pa.table({"group": group.column("group").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    marked = lines.select("rarest").mapInArrow(split, "group int, members array<long>").groupBy("group").applyInArrow(
+        mark, "group int, bits binary").toArrow()  # at most 2^MOST_SLOT_BITS bits
+    slots = np.zeros(1 << int(slot_bits) - 3, np.uint8)
+    for group, bits in zip(marked.column("group").to_pylist(), marked.column("bits").to_pylist()):
+        slots[group * len(bits) : (group + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
+    return slots
+
+
+def postings(lines: DataFrame) -> DataFrame:
+    """Each line under those of its first steps that other lines share, and the step's place among them."""
+    slots = lines.sparkSession.sparkContext.broadcast(shared_steps(lines))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        map_of_bits = slots.value
+        shift = np.uint64(64 - (len(map_of_bits) * 8).bit_length() + 1)
+        for batch in batches:
+            lengths = batch.column("rarest").value_lengths().to_numpy()
+            steps = _flat(batch)
+            slot = (steps >> shift).astype(np.int64)
+            wanted = np.flatnonzero(map_of_bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
+            row = np.repeat(np.arange(len(lengths)), lengths)[wanted]
+            place = wanted - (np.cumsum(lengths) - lengths)[row]
+            held = batch.select(["doc_id", "line_no", "size", *PARITY]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(steps[wanted].view(np.int64)), pa.array(place, pa.int32()), *held.columns], ["step", "place", *held.schema.names])
+
+    return lines.select("doc_id", "line_no", "size", *PARITY, "rarest").mapInArrow(
+        spread, f"step long, place int, doc_id long, line_no int, size int, {' long, '.join(PARITY)} long")
+
+
+def _first(found: np.ndarray, most: int) -> np.ndarray:
+    """Of (later, difference, earlier) in columns, the first ``most`` of each later one."""
+    found = found[:, np.lexsort(found[::-1])]
+    return found[:, np.arange(len(found[0])) - np.searchsorted(found[0], found[0]) < most]
 
 
-def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Places (later, earlier) of lines that meet under a step and may be similar."""
-    def line(side: str) -> Column:
-        return F.struct(F.col(f"{side}.doc_id"), F.col(f"{side}.line_no"))
+def candidates(rows: dict[str, np.ndarray], percent: int, most: int) -> np.ndarray:
+    """(later, difference, earlier) in columns: for each line sought for, the ``most`` likeliest earlier ones.
 
-    meet = (F.col("x.step") == F.col("y.step")) & (line("x") > line("y")) & _similar("x", "y", percent)
-    pairs = later.alias("x").join(earlier.alias("y"), meet).select(line("x").alias("later"), line("y").alias("earlier"))
-    return _stored(pairs.distinct(), "line-pairs")
+    ``rows`` are whole groups of lines that share a step, each in the order of places. A pair is
+    left out only if sizes, the steps left from this one on, or parity maps rule the
+    similarity out, or if it does not come after the last one compared (``after``).
+    """
+    new = np.append(True, (np.diff(rows["step"]) != 0) | (np.diff(rows["cell"]) != 0))
+    ends = np.append(np.flatnonzero(new)[1:], len(new))[np.cumsum(new) - 1]
+    size, place, doc, line = (rows[name].astype(np.int64) for name in ("size", "place", "doc_id", "line_no"))
+    maps = [rows[name].view(np.uint64) for name in PARITY]
+    parts, n = [np.empty((3, 0), np.int64)], 0
+    one = np.arange(len(new))
+    for distance in range(1, len(new)):
+        one = one[one + distance < ends[one]]
+        if not len(one):
+            break
+        x, y = one[rows["sought"][one + distance]] + distance, one[rows["sought"][one + distance]]
+        both = size[x] + size[y]
+        needed = -(-percent * both // (100 + percent))
+        fits = (np.minimum(size[x] - place[x], size[y] - place[y]) >= 3 * needed - both) & (
+            100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])) & (
+            (doc[x] != doc[y]) | (line[x] != line[y]))
+        x, y, most_apart = x[fits], y[fits], (both - 2 * needed)[fits]
+        apart = sum(np.bitwise_count(part[x] ^ part[y]).astype(np.int64) for part in maps)
+        last, last_doc, last_line = (rows[name][x] for name in ("after", "after_doc", "after_line"))
+        later = (apart > last) | ((apart == last) & ((doc[y] > last_doc) | ((doc[y] == last_doc) & (line[y] > last_line))))
+        fits = (apart <= most_apart) & later
+        parts.append(np.stack([x[fits], apart[fits], y[fits]]))
+        n += len(parts[-1][0])
+        if n > CANDIDATES:
+            parts = [_first(np.concatenate(parts, axis=1), most)]
+            n = 0
+    return _first(np.concatenate(parts, axis=1), most)
+
+
+def _compared(percent: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def found(table: pa.Table) -> pa.RecordBatch:
+        rows = {name: table.column(name).to_numpy() for name in table.column_names}
+        later, apart, earlier = candidates(rows, percent, most)
+        places = [rows[name][at] for at in (later, earlier) for name in ("doc_id", "line_no")]
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, places[:2]), pa.array(apart, pa.int32()), *map(pa.array, places[2:])],
+            ["doc_id", "line_no", "apart", "doc", "line"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held else table
+            step, cell = (table.column(name).to_numpy() for name in ("step", "cell"))
+            last = np.flatnonzero((step != step[-1:]) | (cell != cell[-1:]))  # the last group may go on
+            cut = int(last[-1]) + 1 if len(last) else 0
+            if cut:
+                yield found(table.slice(0, cut))
+            held = table.slice(cut)
+        if held:
+            yield found(held)
+
+    return compare
+
+
+def likeliest(lines: DataFrame, percent: int, most: int) -> DataFrame:
+    """(doc_id, line_no, best): for each line sought for, the ``most`` earlier lines that differ least by their maps.
+
+    The lines under a step are compared in one task, or in one for each two slices if there are many.
+    """
+    slices = lines.groupBy("step").count().where(F.col("count") > TILE).select("step", F.ceil(F.col("count") / TILE).cast("int").alias("n"))
+    n = F.coalesce("n", F.lit(1))
+    own = F.pmod(F.xxhash64("doc_id", "line_no"), n).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.least(i, own) * n + F.greatest(i, own))
+    dealt = lines.join(slices, "step", "left").withColumn("cell", F.explode(cells)).drop("n")
+    ordered = dealt.repartition("step", "cell").sortWithinPartitions("step", "cell", "doc_id", "line_no")
+    found = ordered.mapInArrow(_compared(percent, most), "doc_id long, line_no int, apart int, doc long, line int")
+    best = F.slice(F.array_sort(F.collect_set(F.struct("apart", "doc", "line"))), 1, most)
+    return found.groupBy("doc_id", "line_no").agg(best.alias("best"))
+
+
+def similar_to_earlier(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, line_no) of the distinct lines that are similar to an earlier one of them.
+
+    One similar line is enough, so each line is compared with its likeliest candidate first. Lines not
+    settled by that go on with the next 8, then 64 and so on, until one is similar or none is left.
+    """
+    under = postings(lines)
+    found, most = [], 1
+    sought = under.select("*", F.lit(True).alias("sought"), F.lit(-1).alias("after"), F.lit(0).cast("long").alias("after_doc"),
+                          F.lit(0).alias("after_line"))
+    while True:
+        best = _stored(likeliest(sought, percent, most), "line-candidates")
+        later = F.struct("doc_id", "line_no").alias("later")
+        pairs = best.select(later, F.explode("best").alias("x")).select("later", F.struct(
+            F.col("x.doc").alias("doc_id"), F.col("x.line").alias("line_no")).alias("earlier"))
+        found.append(_confirmed(pairs, texts, percent))
+        last = F.element_at("best", -1)
+        rest = _stored(best.where(F.size("best") == most).join(found[-1], ["doc_id", "line_no"], "left_anti").select(
+            "doc_id", "line_no", last["apart"].alias("after"), last["doc"].alias("after_doc"), last["line"].alias("after_line")), "open-lines")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        most *= 8
+        steps = semi_join_filtered(under, rest, ["doc_id", "line_no"]).select("step").distinct()
+        marked = semi_join_filtered(under, steps, ["step"]).join(rest, ["doc_id", "line_no"], "left")
+        sought = marked.withColumn("sought", F.col("after").isNotNull()).fillna(0, ["after", "after_doc", "after_line"])
 
 
 def similar_lines(percent: int) -> Callable[..., Column]:
@@ -189,30 +349,15 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     steps of both, and lines meet under those only. Single words would bring together
     far more lines that are not similar, and more of them the larger the input.
 
-    Each line is first compared with the earliest line under two of its commonest steps,
-    which settles most lines of a large group of variants; what remains is compared with
-    all earlier lines under all of them. Equal sets need no steps: they have the same key,
-    and lines too short to be similar to any other set are compared by it alone.
+    Equal sets need no steps: they have the same key, and lines too short to be similar to
+    any other set are compared by it alone.
     """
     if not 50 < percent <= 100:
         raise ValueError("the similarity must be over 50 percent, and 100 at most")
     counts = texts.sparkSession.sparkContext.broadcast(word_counts(texts))
     lines = _stored(distinct_lines(texts, counts, percent), "distinct-lines")
 
-    sketch = [F.col(c) for c in ("doc_id", "line_no", "size", "parity")]
-    place = F.size("rarest") - 1
-    places = F.explode(F.array_distinct(F.array(place, F.greatest(place - 2, F.lit(0))))).alias("place")
-    last = lines.where(F.size("rarest") > 0).select(*sketch, places, "rarest").withColumn(
-        "step", F.get("rarest", F.col("place"))).drop("rarest")
-    earliest = last.groupBy("step").agg(F.min(F.struct("doc_id", "line_no", "size", "parity", "place")).alias("y"),
-                                        F.count("*").alias("n")).where("n > 1").select("step", "y.*")
-    settled = _confirmed(_pairs(last, earliest, percent), texts, percent)
-
-    # Both sides of this join are the same rows with the same columns, so that Spark shuffles them once.
-    size = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("size")
-    marked = lines.join(settled.withColumn("settled", F.lit(True)), ["doc_id", "line_no"], "left")
-    steps = marked.select("doc_id", "line_no", size, "parity", F.posexplode("rarest").alias("place", "step"))
-    similar = settled.unionByName(_confirmed(_pairs(steps, steps, percent), texts, percent))
+    similar = similar_to_earlier(lines, texts, percent)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _blocks(batches):

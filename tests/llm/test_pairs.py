@@ -69,6 +69,24 @@ def test_repeated_lines_go(spark, texts):
     assert line_dedup.deduplicate_lines(rows.where("false")).isEmpty()
 
 
+@pytest.mark.parametrize("tile", [1 << 12, 16])
+def test_large_groups_of_variants(spark, monkeypatch, tile):
+    """Made-up variants of one line, some similar to none but a late one: equal to brute force, however they are sliced."""
+    monkeypatch.setattr(line_dedup, "TILE", tile)
+    pick = random.Random(8)
+    base = [f"w{i}" for i in range(30)]
+    lines = []
+    for _ in range(400):
+        line = list(base)
+        for at in pick.sample(range(30), pick.choice([2, 3, 4, 5, 6])):
+            line[at] = f"x{pick.randrange(60)}"
+        lines.append(" ".join(line))
+    sets = [frozenset(line.split()) for line in lines]
+    want = {i for i, x in enumerate(sets) if any(100 * len(x & y) >= 80 * len(x | y) for y in sets[:i])}
+    rows = spark.createDataFrame([(i, line.encode()) for i, line in enumerate(lines)], "doc_id long, text binary").repartition(5)
+    assert {r.doc_id for r in line_dedup.repeated_lines(rows).collect()} == want and len(want) < 390
+
+
 def test_short_lines_that_repeat_go(spark):
     # Made-up texts: lines of one and two words, and a paragraph written without spaces.
     texts = ["The end\nfirst", "the END", "春眠不覚暁処処聞啼鳥\nThe end.\n\nnew", "春眠不覚暁処処聞啼鳥\nend", "first\nfirst\nlast one"]
