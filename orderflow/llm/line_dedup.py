@@ -275,7 +275,8 @@ def likeliest(lines: DataFrame, percent: int, most: int) -> DataFrame:
     slices = lines.groupBy("step").count().where(F.col("count") > TILE).select("step", F.ceil(F.col("count") / TILE).cast("int").alias("n"))
     n = F.coalesce("n", F.lit(1))
     own = F.pmod(F.xxhash64("doc_id", "line_no"), n).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.least(i, own) * n + F.greatest(i, own))
+    cells = F.when(n == 1, F.array(F.lit(0))).otherwise(
+        F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.least(i, own) * n + F.greatest(i, own)))
     dealt = lines.join(slices, "step", "left").withColumn("cell", F.explode(cells)).drop("n")
     ordered = dealt.repartition("step", "cell").sortWithinPartitions("step", "cell", "doc_id", "line_no")
     found = ordered.mapInArrow(_compared(percent, most), "doc_id long, line_no int, apart int, doc long, line int")
@@ -307,7 +308,7 @@ def similar_to_earlier(lines: DataFrame, texts: DataFrame, percent: int) -> Data
         most *= 8
         steps = semi_join_filtered(under, rest, ["doc_id", "line_no"]).select("step").distinct()
         marked = semi_join_filtered(under, steps, ["step"]).join(rest, ["doc_id", "line_no"], "left")
-        sought = marked.withColumn("sought", F.col("after").isNotNull()).fillna(0, ["after", "after_doc", "after_line"])
+        sought = _stored(marked.withColumn("sought", F.col("after").isNotNull()).fillna(0, ["after", "after_doc", "after_line"]), "open-steps")
 
 
 def similar_lines(percent: int) -> Callable[..., Column]:
