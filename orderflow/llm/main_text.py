@@ -14,14 +14,17 @@ from pyspark.sql.types import StringType
 
 from orderflow.sources.tables import read_table
 
+# As in browsers, a quote mark opens a value only right after the equals sign.
+VALUE = r"""=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s>"'][^\s>]*+))?+"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)""",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|" + re.sub(r"\((?=\[)", "(?:", VALUE) + r")*+)(?:>|\Z)",
     re.S,
 )
+ATTRIBUTE = re.compile(rf"([^\s=/>]++)(?:\s*+{VALUE})?+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is text up to their own end tag, none of it part of an article.
 RAW = frozenset("script style textarea title noscript iframe template svg math object select".split())
-LEFT_OUT = frozenset("nav footer aside form button dialog menu fieldset label audio video canvas head".split()) | RAW
+LEFT_OUT = frozenset("nav footer aside button dialog menu fieldset label audio video canvas head".split()) | RAW
 BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -34,8 +37,7 @@ UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
     r"nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 
 @dataclass(slots=True, eq=False)
@@ -51,6 +53,18 @@ class Element:
     score: float = 0.0
 
 
+def attributes(text: str) -> dict[str, str]:
+    """The attributes inside a tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_hidden(given: dict[str, str]) -> bool:
+    return "hidden" in given or given.get("aria-hidden", "").lower() == "true" or bool(NO_DISPLAY.search(given.get("style", "")))
+
+
 def parse(html: str) -> Element:
     """The page's elements as a tree; elements left open end with their parents."""
     root = at = Element("html")
@@ -75,11 +89,13 @@ def parse(html: str) -> Element:
                 open_paragraph = open_paragraph.parent
             if open_paragraph.tag == "p" or open_paragraph.tag in ENDS.get(tag, ()):
                 at = open_paragraph.parent
-        names = " ".join(filter(None, (part for match in NAMES.findall(found[3]) for part in match)))
+        given = attributes(found[3])
+        names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
         inside_article = at.tag in ("article", "main") or at.tag == "section"
         wanted = (tag not in LEFT_OUT and not (tag == "header" and not inside_article)
-                  and not HIDDEN.search(found[3]))
-        child = Element(tag, at, wanted, tag not in ("article", "main") and bool(UNWANTED.search(names)))
+                  and not _is_hidden(given))
+        # Some sites wrap the whole page in a form, so forms are judged by what they hold.
+        child = Element(tag, at, wanted, tag == "form" or tag not in ("article", "main") and bool(UNWANTED.search(names)))
         at.parts.append(child)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, end)
@@ -123,7 +139,7 @@ def _points(element: Element) -> float:
 
 
 def leave_out_named(root: Element) -> list[Element]:
-    """Leave out the elements with an unwanted name, and return them.
+    """Leave out forms and the elements with an unwanted name, and return them.
 
     Names also tell of a page's layout ("content with-sidebar"), so an element that holds
     most of the page's points stays, unless an article of some length stands elsewhere.
@@ -188,10 +204,15 @@ def best_container(root: Element) -> list[Element]:
     if not best.parent:
         return [best]
     least = worth.get(id(best), 0) / 5
+    marked = best.tag in ("article", "main")  # the page itself says where its article ends
 
     def belongs(x: str | Element) -> bool:
         if x is best:
             return True
+        if not marked:
+            if isinstance(x, str):
+                return any(map(str.isalnum, x))
+            return x.wanted and x.linked <= x.chars / 4 and (x.tag in PARAGRAPHS or x.tag not in BLOCKS or x.score > 0)
         if isinstance(x, str) or not x.wanted or x.linked > x.chars / 4:
             return False
         return worth.get(id(x), 0) >= least if x.tag not in PARAGRAPHS else x.chars > 80 or x.tag in ("h1", "h2")
@@ -224,7 +245,7 @@ def main_text(html: str) -> str:
     if text or not left_out:
         return text
     for element in left_out:
-        element.wanted = True
+        element.wanted = element.tag != "form"
     return " ".join(text_blocks(best_container(root)))
 
 

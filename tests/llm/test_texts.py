@@ -91,6 +91,16 @@ def test_base_secrets_and_learned_formats(spark):
      + "</div>", "T The text, in short."),
     ("<div class=widget><p>One.</p></div><div class=widget><p>Two.</p></div>", "One. Two."),
     ("<article><p>a<script>if (a<b) '</p>'</script> c<!-- x > y --></p><p hidden>no</p><p>unclosed", "a c unclosed"),
+    # Whole pages in a form, and forms that are a small part of one.
+    ("<form action=x><div><p>A text, in a form.</p><p>And more, as well.</p></div><input name=q></form>", "A text, in a form. And more, as well."),
+    ("<div><p>A longer text, with commas, and words.</p><form><p>Join us</p><input></form></div>", "A longer text, with commas, and words."),
+    # Stray quote marks, and 'hidden' as the name of a class or the value of another attribute.
+    ("""<div><p class="a"">One, two.</p><p title=it's>Three.</p><p title="x > y">Four.</p></div>""", "One, two. Three. Four."),
+    ("<div class='md:flex hidden lg:block' data-x='aria-hidden=true'><p>The text.</p></div>", "The text."),
+    ("<div><p>The text.</p><p aria-hidden=true>no</p><p style='display: none'>no</p></div>", "The text."),
+    # Short texts beside the best container.
+    ("<body><p>Start.</p><div><p>The longest part, by far, of all.</p><p>More of it, here.</p></div><div><p>End.</p></div></body>",
+     "Start. The longest part, by far, of all. More of it, here. End."),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
