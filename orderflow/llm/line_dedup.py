@@ -272,7 +272,9 @@ def likeliest(lines: DataFrame, percent: int, most: int) -> DataFrame:
 
     The lines under a step are compared in one task, or in one for each two slices if there are many.
     """
-    slices = lines.groupBy("step").count().where(F.col("count") > TILE).select("step", F.ceil(F.col("count") / TILE).cast("int").alias("n"))
+    # Stored, so that Spark knows how few they are and need not shuffle the lines for them.
+    slices = _stored(lines.groupBy("step").count().where(F.col("count") > TILE).select(
+        "step", F.ceil(F.col("count") / TILE).cast("int").alias("n")), "large-steps")
     n = F.coalesce("n", F.lit(1))
     own = F.pmod(F.xxhash64("doc_id", "line_no"), n).cast("int")
     cells = F.when(n == 1, F.array(F.lit(0))).otherwise(
