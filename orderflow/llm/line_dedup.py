@@ -158,18 +158,18 @@ def shared_steps(lines: DataFrame) -> np.ndarray:
             steps = np.sort(_flat(batch))
             steps = np.delete(steps, np.flatnonzero(steps[2:] == steps[:-2]) + 2)  # twice is enough to know
             groups, starts = np.unique(steps >> np.uint64(64) - group_bits, return_index=True)
-            members = pa.ListArray.from_arrays(np.append(starts, len(steps)).astype(np.int32), pa.array(steps.view(np.int64)))
+            rest = (steps >> np.uint64(32) - group_bits).astype(np.uint32).view(np.int32)  # the next 32 bits tell steps of a group apart
+            members = pa.ListArray.from_arrays(np.append(starts, len(steps)).astype(np.int32), pa.array(rest))
             yield pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int32)), members], ["group", "members"])
 
     def mark(group: pa.Table) -> pa.Table:
-        steps = np.sort(group.column("members").combine_chunks().flatten().to_numpy().view(np.uint64))
-        shared = steps[1:][steps[1:] == steps[:-1]] >> np.uint64(64) - slot_bits
-        width = np.uint64(1) << slot_bits - group_bits
-        bits = np.zeros(int(width), bool)
-        bits[(shared & width - np.uint64(1)).astype(np.int64)] = True
+        rest = np.sort(group.column("members").combine_chunks().flatten().to_numpy().view(np.uint32))
+        width = int(slot_bits - group_bits)
+        bits = np.zeros(1 << width, bool)
+        bits[rest[1:][rest[1:] == rest[:-1]] >> np.uint32(32 - width)] = True
         return pa.table({"group": group.column("group").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    marked = lines.select("rarest").mapInArrow(split, "group int, members array<long>").groupBy("group").applyInArrow(
+    marked = lines.select("rarest").mapInArrow(split, "group int, members array<int>").groupBy("group").applyInArrow(
         mark, "group int, bits binary").toArrow()  # at most 2^MOST_SLOT_BITS bits
     slots = np.zeros(1 << int(slot_bits) - 3, np.uint8)
     for group, bits in zip(marked.column("group").to_pylist(), marked.column("bits").to_pylist()):
