@@ -26,7 +26,7 @@ MOST_SLOT_BITS = 28
 TILE = 1 << 12
 # Candidates held at once.
 CANDIDATES = 1 << 20
-PARITY = ["parity0", "parity1", "parity2", "parity3"]
+PARITY = ["parity0", "parity1"]
 
 
 def word_sets(text: bytes, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +62,8 @@ class Lines:
         return self._reduced(np.add, combine([self.values], 1)) ^ self.sizes
 
     def parities(self) -> list[np.ndarray]:
-        """Each set as 256 bits in four arrays, each bit the parity of the words that fall on it."""
-        part, bit = self.values >> np.uint64(62), np.uint64(1) << (self.values >> np.uint64(56) & np.uint64(63))
+        """Each set as 128 bits in two arrays, each bit the parity of the words that fall on it."""
+        part, bit = self.values >> np.uint64(63), np.uint64(1) << (self.values >> np.uint64(57) & np.uint64(63))
         return [self._reduced(np.bitwise_xor, np.where(part == i, bit, np.uint64(0))) for i in range(len(PARITY))]
 
     def _reduced(self, function: np.ufunc, values: np.ndarray) -> np.ndarray:
