@@ -7,7 +7,7 @@ JSON type of every value, so type checks and typed values come from one parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(10,2)"
@@ -52,6 +52,15 @@ def written_decimals(number: Column) -> Column:
     return F.length(F.regexp_extract(number, r"\.([0-9]+)", 1)) - exponent
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let nested JSON objects repeat a key, of which the last counts, as it does at the top of a document.
+
+    Spark has only a session setting for this. Otherwise it refuses the whole text, so
+    every job that reports on texts of any kind sets it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def variant_map(text: Column) -> Column:
     """Parse a text that is one JSON object into ``map<string, variant>``; null for any other text."""
     length = F.length(text)

@@ -184,7 +184,9 @@ def test_basket_problems_by_their_text(spark):
         "[1]": [("not_object", None)], '"x"': [("not_object", None)], "": [("invalid_json", None)], "{}": [],
         '{"a": 1.500, "b, \\"c\\": 1": 1.5}': [("rounded", "a")], '{"a":1.15e0,"b":15e-3}': [("rounded", "b")],
         '{"a":1,"a":"2","b":null,"c":1e8}': [("non_numeric", "a"), ("non_numeric", "b"), ("out_of_range", "c"), ("repeated_key", "a")],
+        '{"a":{"b":1,"b":2}}': [("non_numeric", "a")],
     }
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     rows = [(text, None, None, text, None) for text in texts]
     orders = spark.createDataFrame(rows, "id string, created_date string, customer_id string, order_products string, order_quantity string")
     from orderflow.operators.audits import validate_baskets

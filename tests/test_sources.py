@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from orderflow.operators.checks import enforce_primary_key
 from orderflow.plans.warehouse import load_product_catalogue, load_warehouse
+from orderflow.sources import jdbc
 from orderflow.sources.landing import read_landing_folder
 from orderflow.sources.tables import read_products_csv
 from orderflow.sources.warehouse import WAREHOUSE_TABLES
@@ -59,6 +62,17 @@ def test_warehouse_loads_keyed_rows_once(spark, tmp_path):
     assert {r.id for r in spark.table("probe_staging.orders").collect()} == {"a", "d"}
 
 
+def test_database_keys_of_any_length(spark):
+    url = "jdbc:derby:memory:long_keys;create=true"
+    rows = spark.createDataFrame([("k" * 300, None, 1.5), ("é", "text", None)], "id string, note string, cost double")
+    assert jdbc.key_length(rows, ("id",)) == 300 and jdbc.key_length(rows.where("false"), ("id",)) == 1
+    jdbc.create_table(spark, url, "KEYED", rows.schema, ("id",), jdbc.key_length(rows, ("id",)))
+    jdbc.append(rows, url, "KEYED")
+    assert sorted(map(tuple, jdbc.read(spark, url, "KEYED", rows.schema).collect())) == [("k" * 300, None, 1.5), ("é", "text", None)]
+    with pytest.raises(Exception, match="duplicate key"):
+        jdbc.append(rows.limit(1), url, "KEYED")
+
+
 def test_primary_key_gate(spark):
     batch = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), ("s", 5)], "k string, v int")
     target = spark.createDataFrame([("s",), ("t",)], "k string")
