@@ -25,6 +25,8 @@ REMEMBERED_WORDS = 300_000
 
 # The network is fitted on at most this many labelled documents, taken in hash order.
 TRAINING_ROWS = 20_000
+# Words whose contexts are added up together.
+BLOCK_WORDS = 100_000
 HIDDEN = 32
 EPOCHS = 40
 
@@ -77,14 +79,16 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         block: list[tuple[np.ndarray, np.ndarray]] = []
+        held = 0
         texts = batch.column("text").to_pylist()
         for i, text in enumerate(texts):
             block.append(slots.of(text))
-            if i + 1 == len(texts) or sum(len(x[0]) for x in block[-1:]) > 100_000 or len(block) == 1000:
+            held += len(block[-1][0])
+            if i + 1 == len(texts) or held > BLOCK_WORDS:
                 for_words = [(w[:-1], f[1:]) for w, f in block] + [(w[1:], f[:-1]) for w, f in block]
                 for_forms = [(f[:-1], f[1:]) for _, f in block] + [(f[1:], f[:-1]) for _, f in block]
                 add(*(np.concatenate(x) for x in zip(*for_words, *for_forms)))
-                block = []
+                block, held = [], 0
     table = sums.reshape(-1, DIMENSIONS)
     used = np.flatnonzero(np.abs(table).sum(axis=1))
     yield pa.RecordBatch.from_arrays(
@@ -178,6 +182,20 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray) -> Network:
     return network
 
 
+def training_rows(pooled: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> pa.Table:
+    """The labelled rows with the ``most`` smallest hashes of their doc_id.
+
+    A bound on the hash, for a fifth more rows than wanted, goes first, so that the
+    task which picks them reads about as many as it returns, however many there are.
+    """
+    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
+    share = min(1.2 * most / max(known.count(), 1), 1.0)
+    order = F.xxhash64("doc_id")
+    if share < 1:
+        known = known.where(order <= int((2 * share - 1) * 2**63))
+    return pooled.join(known, "doc_id").orderBy(order, "doc_id").limit(most).toArrow()
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id and ``score``, the probability that a text has quality 1, for every row of ``documents``.
 
@@ -190,8 +208,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     checkpoint_root(spark)
     pooled = pooled_vectors(documents, word_vectors(documents)).checkpoint()
-    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
-    rows = pooled.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).toArrow()
+    rows = training_rows(pooled, labels)
     marks = rows.column("quality").to_numpy().astype(float)
     if 0 < marks.sum() < len(marks):
         inputs = np.array(rows.column("pooled").to_pylist(), np.float64)

@@ -30,6 +30,8 @@ KINDS = ("assign", "access", "hex", "format")
 
 # Distinct strings of each label from which the automata are learned, taken in hash order.
 LEARNED_STRINGS = 2000
+# Longer strings, such as embedded images, are judged but not learned from.
+LEARNED_LENGTH = 512
 # Two states differ if a frequency differs by more than a Hoeffding bound of this confidence allows.
 MERGE_ALPHA = 0.05
 # Bits per character by which the credential format must be likelier than the ordinary one.
@@ -163,11 +165,11 @@ def learn_formats(found: DataFrame) -> tuple[FormatAutomaton, FormatAutomaton] |
     """Automata of credentials and of ordinary strings; None unless there are examples of both.
 
     The base matches label the credentials. LEARNED_STRINGS distinct strings of
-    each label are read, whatever the number of texts.
+    each label and of at most LEARNED_LENGTH characters are read, whatever the number of texts.
     """
     strings = found.select(F.explode("found").alias("x")).select(
         (F.col("x.kind") != "other").alias("secret"), F.col("x.value").alias("value")
-    ).distinct()
+    ).where(F.length("value") <= LEARNED_LENGTH).distinct()
     labelled = [
         [row.value for row in strings.where(F.col("secret") == secret).orderBy(F.xxhash64("value"), "value")
          .limit(LEARNED_STRINGS).collect()]

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -167,3 +168,32 @@ def test_mix_reaches_the_weights_and_keeps_columns(spark):
 def test_poisson_inversion(spark):
     got = spark.range(1).select(mixing.poisson_distribution(F.lit(2.0))).first()[0]
     assert got[:3] == pytest.approx([0.1353352832, 0.4060058497, 0.6766764162]) and got[-1] == pytest.approx(1)
+
+
+def test_training_rows_are_those_of_the_smallest_hashes(spark):
+    pooled = spark.range(3000).select(F.col("id").alias("doc_id"), F.array(F.lit(0.5)).alias("pooled"))
+    labels = pooled.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    first = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id")).limit(400).collect()]
+    assert quality_model.training_rows(pooled, labels, 400).column("doc_id").to_pylist() == first
+    assert len(quality_model.training_rows(pooled, labels, 5000)) == 3000
+
+
+def test_contexts_do_not_depend_on_the_block_size(monkeypatch):
+    texts = [b"", b"one two three two", b"three", b"One two 3 four " * 50]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"])
+    whole = next(quality_model._contexts(iter([batch])))
+    monkeypatch.setattr(quality_model, "BLOCK_WORDS", 1)
+    assert next(quality_model._contexts(iter([batch]))).equals(whole) and whole.num_rows > 4
+
+
+def test_very_long_strings_are_judged_but_not_learned_from(spark):
+    """Made-up credentials of one format, ordinary strings, and two long strings in either format."""
+    pick = random.Random(4)
+    keys = ["".join(pick.choices("ABCDEFGHJKLM23456789", k=24)) for _ in range(60)]
+    paths = ["/".join(pick.choices(["usr", "share", "local", "lib", "docs"], k=6)) for _ in range(60)]
+    texts = [f"token={k} in {p}" for k, p in zip(keys, paths)] + ["".join(keys * 40), "/".join(paths * 40)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(x.kind, x.start, x.end) for x in r.secrets] for r in secret_scan.find_secrets(documents).collect()}
+    assert got[60] == [("format", 0, len(texts[60]))] and got[61] == []
+    found = documents.where("doc_id >= 60").select(F.array(F.struct(F.lit("other").alias("kind"), F.col("text").alias("value"))).alias("found"))
+    assert secret_scan.learn_formats(found) is None
