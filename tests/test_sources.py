@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.operators.checks import enforce_primary_key
+from orderflow.operators.landing import classify, landing_outcomes
 from orderflow.plans.warehouse import load_product_catalogue, load_warehouse
 from orderflow.sources import jdbc
 from orderflow.sources.landing import read_landing_folder
@@ -30,6 +32,22 @@ def test_landing_folder_listing(spark, tmp_path):
     assert got["order_1.json"].landed_at.timestamp() == 1_700_000_000
 
 
+def test_landing_files_are_read_once(spark):
+    """Made-up documents whose bodies count how often they are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(name: str) -> str:
+        reads.add(1)
+        return f'{{"id": "{name}"}}'
+
+    listing = spark.createDataFrame([(f"order_{i}.json",) for i in range(7)], "file_name string").select(
+        "file_name", body.asNondeterministic()("file_name").alias("body"), F.current_timestamp().alias("landed_at"))
+    stored = spark.createDataFrame([("order_1.json",)], "id string")
+    outcomes = landing_outcomes(classify(listing), stored, stored).groupBy("outcome").count().collect()
+    assert dict(map(tuple, outcomes)) == {"duplicate": 1, "loaded": 6} and reads.value == 7
+
+
 def test_products_csv_keeps_text(spark, tmp_path):
     (tmp_path / "products.csv").write_text('product_id,product_name,price,category\n1,Boots,1500,footwear\n3," Shirt ",430,tops\n')
     rows = sorted(tuple(r) for r in read_products_csv(spark, str(tmp_path / "products.csv")).collect())
