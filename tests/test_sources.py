@@ -11,7 +11,7 @@ from orderflow.operators.checks import enforce_primary_key
 from orderflow.operators.landing import classify, landing_outcomes
 from orderflow.plans.warehouse import load_product_catalogue, load_warehouse
 from orderflow.sources import jdbc
-from orderflow.sources.landing import read_landing_folder
+from orderflow.sources.landing import few_listing_tasks, read_landing_folder
 from orderflow.sources.tables import read_products_csv
 from orderflow.sources.warehouse import WAREHOUSE_TABLES
 
@@ -32,6 +32,14 @@ def test_landing_folder_listing(spark, tmp_path):
     assert got["order_1.json"].landed_at.timestamp() == 1_700_000_000
 
 
+def test_listing_tasks_are_few_for_a_while(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = int(spark.conf.get(setting))
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(setting)) == 4 * spark.sparkContext.defaultParallelism < before
+    assert int(spark.conf.get(setting)) == before
+
+
 def test_landing_files_are_read_once(spark):
     """Made-up documents whose bodies count how often they are read."""
     reads = spark.sparkContext.accumulator(0)
