@@ -11,7 +11,7 @@ from orderflow.operators.checks import enforce_primary_key
 from orderflow.operators.landing import classify, landing_outcomes
 from orderflow.plans.warehouse import load_product_catalogue, load_warehouse
 from orderflow.sources import jdbc
-from orderflow.sources.landing import few_listing_tasks, read_landing_folder
+from orderflow.sources.landing import archive_files, few_listing_tasks, read_landing_folder
 from orderflow.sources.tables import read_products_csv
 from orderflow.sources.warehouse import WAREHOUSE_TABLES
 
@@ -32,6 +32,19 @@ def test_landing_folder_listing(spark, tmp_path):
     assert got["order_1.json"].landed_at.timestamp() == 1_700_000_000
 
 
+def test_archive_moves_files_together(spark, tmp_path):
+    """Made-up files, some with names that a shell would read as patterns, one moved already."""
+    names = ["order_1.json", "order_2.json", "order*.json", "order [1] é.json", "order{a,b}.json"]
+    folder, archive = tmp_path / "in", tmp_path / "archive"
+    folder.mkdir()
+    for name in [*names, "order_3.json"]:
+        (folder / name).write_text(name)
+    for given in (names[:1], names):
+        archive_files(spark, spark.createDataFrame([(n,) for n in given], "file_name string"), str(folder), str(archive))
+    assert {f.name: f.read_text() for f in archive.iterdir() if f.suffix == ".json"} == {n: n for n in names}
+    assert [f.name for f in folder.iterdir()] == ["order_3.json"]
+
+
 def test_listing_tasks_are_few_for_a_while(spark):
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = int(spark.conf.get(setting))
