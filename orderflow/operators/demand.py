@@ -2,11 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from orderflow.sources.tables import written_once
+
+
+# Purchases, or pairs of products, that one task scores together; candidates it scores them for; scores held at once.
+SHARE = 1 << 19
+CANDIDATES = 1 << 12
+SCORES = 1 << 20
+
+
+def best_candidates(top: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function of customers and pairs of products: each customer's ``top`` candidates as (-score, product)."""
+    def best(customers: pa.Table, pairs: pa.Table) -> pa.Table:
+        held, other, product = (table.column(name).combine_chunks() for table, name in (
+            (customers, "products"), (pairs, "other"), (pairs, "product")))
+        names = pc.unique(other)
+        names = names.take(pc.sort_indices(names))
+        known, width = pc.unique(product), len(names)
+        # The pairs of each product in a row.
+        row, column = (pc.index_in(x, value_set=y).to_numpy() for x, y in ((product, known), (other, names)))
+        order = np.argsort(row, kind="stable")
+        column, weight = column[order].astype(np.int64), pairs.column("together").to_numpy()[order]
+        lengths = np.append(np.bincount(row, minlength=len(known)), 0)
+        starts = np.cumsum(lengths) - lengths
+
+        flat, sizes = held.flatten(), held.value_lengths().to_numpy()
+        ends = np.cumsum(np.append(0, sizes))
+        customer = np.repeat(np.arange(len(sizes)), sizes)
+        rows = pc.fill_null(pc.index_in(flat, value_set=known), len(known)).to_numpy()
+        own = pc.fill_null(pc.index_in(flat, value_set=names), -1).to_numpy()
+
+        step, most, found = max(SCORES // max(width, 1), 1), min(top, width), []
+        for first in range(0, len(sizes) if width else 0, step):
+            last = min(first + step, len(sizes))
+            scores = np.zeros((last - first) * width)
+            for begin in range(ends[first], ends[last], step):
+                part = slice(begin, min(begin + step, ends[last]))
+                n = lengths[rows[part]]
+                at = np.arange(n.sum()) + np.repeat(starts[rows[part]] - np.cumsum(n) + n, n)
+                scores += np.bincount(np.repeat((customer[part] - first) * width, n) + column[at], weight[at], len(scores))
+            mine = slice(ends[first], ends[last])
+            scores[((customer[mine] - first) * width + own[mine])[own[mine] >= 0]] = 0
+            # Scores and places of names in one number: the higher score first, then the smaller name.
+            ranked = scores.reshape(-1, width).astype(np.int64) * width + np.arange(width)[::-1]
+            ranked = np.sort(np.partition(ranked, width - most, axis=1)[:, width - most :], axis=1)[:, ::-1]
+            who, place = np.nonzero(ranked >= width)
+            found.append(np.stack([who + first, ranked[who, place]]))
+        who, ranked = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        score, place = np.divmod(ranked, max(width, 1))
+        chosen = pa.StructArray.from_arrays([pa.array(-score), names.take(pa.array(width - 1 - place))], ["below", "product"])
+        bounds = np.searchsorted(who, np.arange(len(sizes) + 1)).astype(np.int32)
+        return pa.table({"customer_id": customers.column("customer_id"), "best": pa.ListArray.from_arrays(bounds, chosen)})
+
+    return best
+
 
 def recommend_products(order_lines: DataFrame, catalogue: DataFrame, top: int = 10) -> DataFrame:
     """Up to ``top`` catalogue products for each customer, by what buyers of the same products also bought.
@@ -14,25 +72,34 @@ def recommend_products(order_lines: DataFrame, catalogue: DataFrame, top: int =
     A product that the customer lacks scores the number of customers who have both it
     and p, summed over the customer's products p. Ties go to the smaller name.
 
-    Customers with the same products get the same recommendations, so each different set
-    of products is counted and scored once. Pairs are made inside a set and added up
-    before the shuffle, so a customer with most products sends no more than one sum a pair.
+    Pairs are made inside a customer's products and added up before the shuffle. The scores
+    of all products for all customers would be far more data than either, so they are made
+    and ranked inside tasks, each of which has a share of the customers and of the candidates.
     """
-    bought = order_lines.where("customer_id != ''").groupBy("customer_id").agg(
-        F.array_sort(F.collect_set("product")).alias("products"))
-    bought = bought.select("customer_id", F.sha2(F.to_json("products"), 256).alias("set_id"), "products")
-    sets = bought.groupBy("set_id").agg(F.count("*").alias("customers"), F.first("products").alias("products"))
-    held = sets.select("set_id", "customers", "products", F.explode("products").alias("product"))
-
-    together = held.select("customers", "product", F.explode("products").alias("other")).where("product != other").groupBy(
-        "product", "other").agg(F.sum("customers").alias("together"))
+    bought = written_once(order_lines.where("customer_id != ''").groupBy("customer_id").agg(
+        F.collect_set("product").alias("products")), "bought-products")
+    pairs = bought.select("products", F.explode("products").alias("product")).select(
+        "product", F.explode("products").alias("other")).where("product != other")
     names = catalogue.select(F.col("product_name").alias("other")).distinct()
-    scores = held.select("set_id", "product").join(together.join(names, "other"), "product").groupBy(
-        "set_id", F.col("other").alias("product")).agg(F.sum("together").alias("score"))
-    lacking = scores.join(held.select("set_id", "product"), ["set_id", "product"], "left_anti")
-    best = Window.partitionBy("set_id").orderBy(F.desc("score"), "product")
-    ranked = lacking.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return bought.select("customer_id", "set_id").join(ranked, "set_id").select("customer_id", "rank", "product", "score")
+    together = written_once(pairs.groupBy("product", "other").agg(F.count("*").alias("together")).join(
+        names, "other", "left_semi"), "products-together")
+
+    purchases = bought.agg(F.sum(F.size("products"))).first()[0] or 0
+    n_pairs, candidates = together.agg(F.count("*"), F.count_distinct("other")).first()
+    shares, blocks = purchases // SHARE + 1, max(n_pairs // SHARE, candidates // CANDIDATES) + 1
+
+    def dealt(rows: DataFrame, key: str, own: tuple[str, int], every: tuple[str, int]) -> GroupedData:
+        """The rows by a hash of their key in one direction, and repeated in the other."""
+        return rows.withColumn(own[0], F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int")).withColumn(
+            every[0], F.explode(F.sequence(F.lit(0), F.lit(every[1] - 1)))).groupBy("share", "block")
+
+    customers = dealt(bought, "customer_id", ("share", shares), ("block", blocks))
+    best = customers.cogroup(dealt(together, "other", ("block", blocks), ("share", shares))).applyInArrow(
+        best_candidates(top), "customer_id string, best array<struct<below: long, product: string>>")
+    if blocks > 1:
+        best = best.groupBy("customer_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, top).alias("best"))
+    return best.select("customer_id", F.posexplode("best").alias("place", "x")).select(
+        "customer_id", (F.col("place") + 1).alias("rank"), "x.product", (-F.col("x.below")).alias("score"))
 
 
 def forecast_demand(order_lines: DataFrame, weeks: int = 8, windows: tuple[int, ...] = (4, 8, 13, 26)) -> DataFrame:

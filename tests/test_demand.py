@@ -8,7 +8,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from orderflow.operators.demand import forecast_demand
+from orderflow.operators import demand
+from orderflow.operators.demand import forecast_demand, recommend_products
 from orderflow.plans.reports import forecast_product_demand
 
 from tests.conftest import data_root
@@ -46,3 +47,20 @@ def test_error_against_the_mean_of_eight_weeks(spark, scale):
     ours = sum((r.actual_units - r.forecast_units) ** 2 for r in rows)
     plain = sum((r.actual_units - before[r["product"]] / 8) ** 2 for r in rows)
     assert ours <= 1.05 * plain
+
+
+@pytest.mark.parametrize("share", [demand.SHARE, 40])
+def test_recommendations_are_scored_inside_tasks(spark, monkeypatch, share):
+    """Made-up purchases in one share and in many: the exact best products, without a shuffled row for each score."""
+    monkeypatch.setattr(demand, "SHARE", share)
+    bought = {f"c{i}": {f"p{i * j % 23}" for j in range(1, 2 + i % 5)} for i in range(60)}
+    lines = spark.createDataFrame([(c, p) for c, own in bought.items() for p in own] + [(None, "p1"), ("", "p2")], "customer_id string, product string")
+    catalogue = spark.createDataFrame([(f"p{i}",) for i in range(20)] * 2, "product_name string")
+    result = recommend_products(lines, catalogue, 3)
+    expected = set()
+    for customer, own in bought.items():
+        scores = {p: sum(len(own & other) for c, other in bought.items() if p in other) for p in {f"p{i}" for i in range(20)} - own}
+        best = sorted((-score, p) for p, score in scores.items() if score)[:3]
+        expected |= {(customer, rank, p, -below) for rank, (below, p) in enumerate(best, 1)}
+    assert sorted(map(tuple, result.collect())) == sorted(expected)
+    assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
