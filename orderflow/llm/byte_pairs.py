@@ -28,11 +28,13 @@ LATER_LETTERS = re.compile("[" + "".join(
 16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128
 1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed
 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e 2cea2-2cead 323b0-33479 3d000-3fc3f""".split()) + "]")
+# Those of up to four hexadecimal digits and every longer code point: a single table lookup for most characters.
+PERHAPS_LATER = re.compile(re.sub("[\U00010000-\U0010FFFF].*", "\U00010000-\U0010FFFF]", LATER_LETTERS.pattern))
 UNASSIGNED = "\U000E0FFF"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Characters of text whose words are merged together, and words remembered between such blocks.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 200_000
 REMEMBERED_WORDS = 300_000
 
 
@@ -133,7 +135,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
-        if not LATER_LETTERS.search(text):
+        if not PERHAPS_LATER.search(text) or not LATER_LETTERS.search(text):
             return self.pattern.findall(text)
         places = (match.span() for match in self.pattern.finditer(LATER_LETTERS.sub(UNASSIGNED, text)))
         return [text[start:end] for start, end in places]
@@ -143,7 +145,7 @@ class Encoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         pieces = [self.split(text) for text in texts]
-        new = list({piece for words in pieces for piece in words if piece not in self.known})
+        new = list(set().union(*pieces).difference(self.known))
         spelled = [piece.encode() for piece in new]
         # A piece that is a token itself needs no merges, even if none would lead to it.
         whole = [self.ranks.get(word) for word in spelled]

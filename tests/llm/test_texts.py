@@ -50,6 +50,12 @@ def test_corpus_holds_the_decoded_texts(spark, documents, odd_texts):
     assert all(r.n_tokens == len(r.token_ids) for r in rows)
 
 
+def test_quick_search_misses_no_later_letter_and_passes_over_common_ones():
+    later = [c for c in map(chr, range(0x110000)) if byte_pairs.LATER_LETTERS.match(c)]
+    assert all(map(byte_pairs.PERHAPS_LATER.match, later))
+    assert not byte_pairs.PERHAPS_LATER.search("plain text, é, я, ש, 中文, 한국어")
+
+
 def test_merges_that_open_an_earlier_merge():
     ranks = {bytes([b]): b for b in range(256)} | {b"bcd": 256, b"cd": 257, b"ab": 258, b"aa": 259}
     got = byte_pairs.replay_merges([b"bcdbcd", b"aaaaa", b"abcd"], ranks, byte_pairs.token_pairs(ranks))
