@@ -210,7 +210,8 @@ def candidates(rows: dict[str, np.ndarray], percent: int, most: int) -> np.ndarr
 
     ``rows`` are whole groups of lines that share a step, each in the order of places. A pair is
     left out only if sizes, the steps left from this one on, or parity maps rule the
-    similarity out, or if it does not come after the last one compared (``after``).
+    similarity out, or if it does not come after the last one compared (``after``). All lines
+    are different sets, so two differ in one word at least, and in two if they are equally large.
     """
     new = np.append(True, (np.diff(rows["step"]) != 0) | (np.diff(rows["cell"]) != 0))
     ends = np.append(np.flatnonzero(new)[1:], len(new))[np.cumsum(new) - 1]
@@ -227,7 +228,7 @@ def candidates(rows: dict[str, np.ndarray], percent: int, most: int) -> np.ndarr
         needed = -(-percent * both // (100 + percent))
         fits = (np.minimum(size[x] - place[x], size[y] - place[y]) >= 3 * needed - both) & (
             100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])) & (
-            (doc[x] != doc[y]) | (line[x] != line[y]))
+            (doc[x] != doc[y]) | (line[x] != line[y])) & (both - 2 * needed > (size[x] == size[y]))
         x, y, most_apart = x[fits], y[fits], (both - 2 * needed)[fits]
         apart = sum(np.bitwise_count(part[x] ^ part[y]).astype(np.int64) for part in maps)
         last, last_doc, last_line = (rows[name][x] for name in ("after", "after_doc", "after_line"))
@@ -308,7 +309,7 @@ def similar_to_earlier(lines: DataFrame, texts: DataFrame, percent: int) -> Data
         if rest.isEmpty():
             return reduce(DataFrame.unionByName, found)
         most *= 8
-        steps = semi_join_filtered(under, rest, ["doc_id", "line_no"]).select("step").distinct()
+        steps = semi_join_filtered(lines, rest, ["doc_id", "line_no"]).select(F.explode("rarest").alias("step")).distinct()
         marked = semi_join_filtered(under, steps, ["step"]).join(rest, ["doc_id", "line_no"], "left")
         sought = _stored(marked.withColumn("sought", F.col("after").isNotNull()).fillna(0, ["after", "after_doc", "after_line"]), "open-steps")
 

@@ -169,3 +169,14 @@ def test_similar_lines_share_a_first_step():
         lines = line_dedup.Lines([1, 2], [" ".join(x).encode() for x in (one, other)], counts)
         steps = lines.first_steps(lines.sizes + (-60 * lines.sizes) // 100 + 1).to_pylist()
         assert set(steps[0]) & set(steps[1])
+
+
+def test_short_lines_of_one_size_are_no_candidates():
+    """Made-up lines under one step, with equal parity maps: different sets of five words each cannot reach 80 percent."""
+    def found(*sizes: int) -> list[list[int]]:
+        rows = {name: np.zeros(len(sizes), np.int64) for name in ("step", "cell", "place", "line_no", "after_doc", "after_line", *line_dedup.PARITY)}
+        rows |= {"size": np.array(sizes), "doc_id": np.arange(len(sizes)), "sought": np.ones(len(sizes), bool), "after": np.full(len(sizes), -1)}
+        return line_dedup.candidates(rows, 80, 8).tolist()
+
+    assert found(5, 5, 5) == [[], [], []]
+    assert found(5, 6) == found(20, 20) == [[1], [0], [0]]
