@@ -19,9 +19,10 @@ from orderflow.sources.tables import read_table
 # Words are ordered by how often their slot occurs; a fixed number of slots keeps the table of counts small.
 COUNT_SLOTS = 1 << 20
 BLOCK_TEXTS = 200
-# Steps looked at together, and the greatest size of the map of those that lines share.
-GROUP_STEPS = 1 << 20
-MOST_SLOT_BITS = 28
+# Steps looked at together.
+GROUP_STEPS = 1 << 18
+# Lines of one batch under one step that are not looked at one by one.
+MANY = 1000
 # Lines under one step that a task compares with each other; more are cut into slices.
 TILE = 1 << 12
 # Candidates held at once.
@@ -80,7 +81,7 @@ class Lines:
         following = np.append(self.values[1:], np.zeros(1, np.uint64))
         following[self.starts + self.sizes - 1] = 0
         steps = combine([self.values[at], following[at]], 2)
-        return pa.ListArray.from_arrays(ends.astype(np.int32), steps.view(np.int64))
+        return pa.ListArray.from_arrays(ends.astype(np.int32), (steps >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], counts: np.ndarray | None = None) -> Iterator[Lines]:
@@ -123,7 +124,7 @@ def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def distinct_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
-    """The first line of each set of words: its place, size, parity maps and the steps between its rarest words."""
+    """The first line of each set of words, and how many have it: its place, size, parity maps and the steps between its rarest words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _blocks(batches, counts.value):
             prefix = prefix_lengths(lines.sizes, percent)
@@ -133,70 +134,103 @@ def distinct_lines(texts: DataFrame, counts: Broadcast, percent: int) -> DataFra
                 ["doc_id", "line_no", "key", "size", *PARITY, "rarest"])
 
     lines = texts.mapInArrow(
-        sketch, f"doc_id long, line_no int, key long, size int, {' long, '.join(PARITY)} long, rarest array<long>")
+        sketch, f"doc_id long, line_no int, key long, size int, {' long, '.join(PARITY)} long, rarest array<int>")
     first = F.min(F.struct("doc_id", "line_no", "size", *PARITY, "rarest"))
-    return lines.groupBy("key").agg(first.alias("x")).select("key", "x.*")
+    return lines.groupBy("key").agg(first.alias("x"), F.count("*").alias("n")).select("key", "n", "x.*")
 
 
-def _flat(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("rarest").flatten().to_numpy().view(np.uint64)
+def most_apart(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """In how many words two different sets of these sizes may differ and still be similar; -1 if they never are.
+
+    Different sets differ in one word at least, and in two if they are equally large.
+    """
+    both = one + other
+    most = both - 2 * -(-percent * both // (100 + percent))
+    return np.where((most > (one == other)) & (100 * np.minimum(one, other) >= percent * np.maximum(one, other)), most, -1)
 
 
-def shared_steps(lines: DataFrame) -> np.ndarray:
-    """A map of bits, by the first bits of a step, set for every step that two lines have.
+def possible(step: np.ndarray, size: np.ndarray, parity: np.ndarray, percent: int) -> np.ndarray:
+    """Which lines may be similar to another one under their step, by sizes and parity maps; in the order of step and size.
 
-    Most steps are those of a single line, which can meet no other under them. The map
-    has a bit for every step at least, up to 2^MOST_SLOT_BITS; beyond that more steps of single
-    lines pass, and none that lines share is lost.
+    All lines of a step with more than TILE of them pass.
+    """
+    first = np.searchsorted(step, step)
+    found = np.searchsorted(step, step, "right") - first > TILE
+    one = np.flatnonzero(~found)
+    for distance in range(1, TILE):
+        one = one[one + distance < len(step)]
+        # Sizes rise, so a line that is too large for this one is followed by larger ones only.
+        one = one[(step[one] == step[one + distance]) & (100 * size[one] >= percent * size[one + distance])]
+        if not len(one):
+            break
+        x = one[~(found[one] & found[one + distance])]
+        y = x + distance
+        fits = np.bitwise_count(parity[x] ^ parity[y]) <= most_apart(size[x], size[y], percent)
+        found[x[fits]] = found[y[fits]] = True
+    return found
+
+
+def meetings(lines: DataFrame, percent: int) -> DataFrame:
+    """(step, parity): the steps under which a line may have a similar one, and the line's short parity map.
+
+    Most lines meet others by chance only, and go no further than this. Steps travel in lists, one for
+    each group of them, with no more of a line than it takes to rule the others out. A step
+    that many lines of a batch have comes back with no parity map: it stands for all its lines.
     """
     total = lines.agg(F.coalesce(F.sum(F.size("rarest")), F.lit(0)).alias("n")).first().n
-    group_bits = np.uint64(min(max(total // GROUP_STEPS, 1).bit_length(), MOST_SLOT_BITS - 3))
-    slot_bits = np.uint64(min(max(total.bit_length() + 1, int(group_bits) + 3), MOST_SLOT_BITS))
+    shift = 32 - min(max(total // GROUP_STEPS, 1).bit_length(), 20)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps = np.sort(_flat(batch))
-            steps = np.delete(steps, np.flatnonzero(steps[2:] == steps[:-2]) + 2)  # twice is enough to know
-            groups, starts = np.unique(steps >> np.uint64(64) - group_bits, return_index=True)
-            rest = (steps >> np.uint64(32) - group_bits).astype(np.uint32).view(np.int32)  # the next 32 bits tell steps of a group apart
-            members = pa.ListArray.from_arrays(np.append(starts, len(steps)).astype(np.int32), pa.array(rest))
-            yield pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int32)), members], ["group", "members"])
-
-    def mark(group: pa.Table) -> pa.Table:
-        rest = np.sort(group.column("members").combine_chunks().flatten().to_numpy().view(np.uint32))
-        width = int(slot_bits - group_bits)
-        bits = np.zeros(1 << width, bool)
-        bits[rest[1:][rest[1:] == rest[:-1]] >> np.uint32(32 - width)] = True
-        return pa.table({"group": group.column("group").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    marked = lines.select("rarest").mapInArrow(split, "group int, members array<int>").groupBy("group").applyInArrow(
-        mark, "group int, bits binary").toArrow()  # at most 2^MOST_SLOT_BITS bits
-    slots = np.zeros(1 << int(slot_bits) - 3, np.uint8)
-    for group, bits in zip(marked.column("group").to_pylist(), marked.column("bits").to_pylist()):
-        slots[group * len(bits) : (group + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
-    return slots
-
-
-def postings(lines: DataFrame) -> DataFrame:
-    """Each line under those of its first steps that other lines share, and the step's place among them."""
-    slots = lines.sparkSession.sparkContext.broadcast(shared_steps(lines))
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        map_of_bits = slots.value
-        shift = np.uint64(64 - (len(map_of_bits) * 8).bit_length() + 1)
-        for batch in batches:
-            lengths = batch.column("rarest").value_lengths().to_numpy()
-            steps = _flat(batch)
-            slot = (steps >> shift).astype(np.int64)
-            wanted = np.flatnonzero(map_of_bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
-            row = np.repeat(np.arange(len(lengths)), lengths)[wanted]
-            place = wanted - (np.cumsum(lengths) - lengths)[row]
-            held = batch.select(["doc_id", "line_no", "size", *PARITY]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(steps[wanted].view(np.int64)), pa.array(place, pa.int32()), *held.columns], ["step", "place", *held.schema.names])
-
-    return lines.select("doc_id", "line_no", "size", *PARITY, "rarest").mapInArrow(
-        spread, f"step long, place int, doc_id long, line_no int, size int, {' long, '.join(PARITY)} long")
+            steps = batch.column("rarest").flatten().to_numpy().view(np.uint32)
+            row = np.repeat(np.arange(batch.num_rows), batch.column("rarest").value_lengths().to_numpy())
+            order = np.argsort(steps)
+            steps, row = steps[order], row[order]
+            sizes = batch.column("size").to_numpy()[row]
+            parity = np.bitwise_xor(*(batch.column(name).to_numpy() for name in PARITY))[row]
+            new = np.flatnonzero(np.append(True, steps[1:] != steps[:-1])[: len(steps)])
+            lengths = np.diff(np.append(new, len(steps)))
+            sizes[new[lengths > MANY]] = 0
+            kept = np.repeat(lengths <= MANY, lengths)
+            kept[new] = True
+            steps, sizes, parity = steps[kept], sizes[kept], parity[kept]
+            groups, starts = np.unique((steps >> np.uint32(shift)).astype(np.int32), return_index=True)
+            ends = pa.array(np.append(starts, len(steps)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (steps.view(np.int32), sizes, parity)]
+            yield pa.RecordBatch.from_arrays([pa.array(groups), *lists], ["group", "steps", "sizes", "parities"])
+
+    def meet(group: pa.Table) -> pa.Table:
+        step, size, parity = (
+            group.column(name).combine_chunks().flatten().to_numpy() for name in ("steps", "sizes", "parities"))
+        parity = parity.view(np.uint64)
+        order = np.argsort(step.astype(np.int64) << 32 | size)
+        step, size, parity = step[order], size[order].astype(np.int64), parity[order]
+        many = step[size == 0]
+        rest = ~np.isin(step, many)
+        step, size, parity = step[rest], size[rest], parity[rest]
+        found = possible(step, size, parity, percent)
+        many = np.unique(many)
+        return pa.table({"step": np.append(step[found], many), "parity": pa.concat_arrays(
+            [pa.array(parity[found].view(np.int64)), pa.nulls(len(many), pa.int64())])})
+
+    return lines.select("rarest", "size", *PARITY).mapInArrow(
+        split, "group int, steps array<int>, sizes array<int>, parities array<long>"
+    ).groupBy("group").applyInArrow(meet, "step int, parity long")
+
+
+def postings(lines: DataFrame, percent: int) -> DataFrame:
+    """Each line under those of its first steps where it may have a similar one, and the step's place among them."""
+    met = _stored(meetings(lines, percent), "line-meetings")
+    columns = ["doc_id", "line_no", "size", *PARITY]
+    short = lines.withColumn("parity", F.col(PARITY[0]).bitwiseXOR(F.col(PARITY[1])))
+    one = met.where("parity is not null").distinct()
+    under = filter_near(short, one, ["parity"]).join(one, "parity").withColumn(
+        "place", F.array_position("rarest", F.col("step")).cast("int") - 1).where("place >= 0").select("step", "place", *columns)
+    many = met.where("parity is null").select("step").distinct()
+    if not many.isEmpty():
+        steps = lines.select(*columns, F.posexplode("rarest").alias("place", "step"))
+        under = under.union(steps.join(F.broadcast(many), "step", "left_semi").select(under.columns))
+    return _stored(under, "line-postings")
 
 
 def _first(found: np.ndarray, most: int) -> np.ndarray:
@@ -224,16 +258,15 @@ def candidates(rows: dict[str, np.ndarray], percent: int, most: int) -> np.ndarr
         if not len(one):
             break
         x, y = one[rows["sought"][one + distance]] + distance, one[rows["sought"][one + distance]]
-        both = size[x] + size[y]
-        needed = -(-percent * both // (100 + percent))
-        fits = (np.minimum(size[x] - place[x], size[y] - place[y]) >= 3 * needed - both) & (
-            100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])) & (
-            (doc[x] != doc[y]) | (line[x] != line[y])) & (both - 2 * needed > (size[x] == size[y]))
-        x, y, most_apart = x[fits], y[fits], (both - 2 * needed)[fits]
+        both, limit = size[x] + size[y], most_apart(size[x], size[y], percent)
+        # Half of what is not apart is shared, and each word apart breaks one step at most.
+        fits = (2 * np.minimum(size[x] - place[x], size[y] - place[y]) >= both - 3 * limit) & (limit >= 0) & (
+            (doc[x] != doc[y]) | (line[x] != line[y]))
+        x, y, limit = x[fits], y[fits], limit[fits]
         apart = sum(np.bitwise_count(part[x] ^ part[y]).astype(np.int64) for part in maps)
         last, last_doc, last_line = (rows[name][x] for name in ("after", "after_doc", "after_line"))
         later = (apart > last) | ((apart == last) & ((doc[y] > last_doc) | ((doc[y] == last_doc) & (line[y] > last_line))))
-        fits = (apart <= most_apart) & later
+        fits = (apart <= limit) & later
         parts.append(np.stack([x[fits], apart[fits], y[fits]]))
         n += len(parts[-1][0])
         if n > CANDIDATES:
@@ -293,7 +326,7 @@ def similar_to_earlier(lines: DataFrame, texts: DataFrame, percent: int) -> Data
     One similar line is enough, so each line is compared with its likeliest candidate first. Lines not
     settled by that go on with the next 8, then 64 and so on, until one is similar or none is left.
     """
-    under = postings(lines)
+    under = postings(lines, percent)
     found, most = [], 1
     sought = under.select("*", F.lit(True).alias("sought"), F.lit(-1).alias("after"), F.lit(0).cast("long").alias("after_doc"),
                           F.lit(0).alias("after_line"))
@@ -309,7 +342,7 @@ def similar_to_earlier(lines: DataFrame, texts: DataFrame, percent: int) -> Data
         if rest.isEmpty():
             return reduce(DataFrame.unionByName, found)
         most *= 8
-        steps = semi_join_filtered(lines, rest, ["doc_id", "line_no"]).select(F.explode("rarest").alias("step")).distinct()
+        steps = semi_join_filtered(under, rest, ["doc_id", "line_no"]).select("step").distinct()
         marked = semi_join_filtered(under, steps, ["step"]).join(rest, ["doc_id", "line_no"], "left")
         sought = _stored(marked.withColumn("sought", F.col("after").isNotNull()).fillna(0, ["after", "after_doc", "after_line"]), "open-steps")
 
@@ -368,12 +401,13 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [found.doc_ids, pa.array(found.line_nos, pa.int32()), pa.array(found.keys())], ["doc_id", "line_no", "key"])
 
-    removed = lines.select("key", "doc_id", "line_no").join(
+    removed = _stored(lines.select("key", "n", "doc_id", "line_no").join(
         similar.withColumn("similar", F.lit(True)), ["doc_id", "line_no"], "left"
-    ).select("key", F.struct("doc_id", "line_no").alias("first"), F.coalesce("similar", F.lit(False)).alias("similar"))
+    ).where("n > 1 or similar").select(
+        "key", F.struct("doc_id", "line_no").alias("first"), F.coalesce("similar", F.lit(False)).alias("similar")), "repeated-sets")
     places = texts.mapInArrow(keys, "doc_id long, line_no int, key long")
     repeats = F.col("similar") | (F.struct("doc_id", "line_no") > F.col("first"))
-    return places.join(removed, "key").where(repeats).select("doc_id", "line_no")
+    return filter_near(places, removed, ["key"]).join(removed, "key").where(repeats).select("doc_id", "line_no")
 
 
 def deduplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame:

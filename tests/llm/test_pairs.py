@@ -69,10 +69,11 @@ def test_repeated_lines_go(spark, texts):
     assert line_dedup.deduplicate_lines(rows.where("false")).isEmpty()
 
 
-@pytest.mark.parametrize("tile", [1 << 12, 16])
-def test_large_groups_of_variants(spark, monkeypatch, tile):
+@pytest.mark.parametrize(("tile", "many"), [(1 << 12, 1000), (16, 1000), (16, 20)])
+def test_large_groups_of_variants(spark, monkeypatch, tile, many):
     """Made-up variants of one line, some similar to none but a late one: equal to brute force, however they are sliced."""
     monkeypatch.setattr(line_dedup, "TILE", tile)
+    monkeypatch.setattr(line_dedup, "MANY", many)
     pick = random.Random(8)
     base = [f"w{i}" for i in range(30)]
     lines = []
@@ -180,3 +181,25 @@ def test_short_lines_of_one_size_are_no_candidates():
 
     assert found(5, 5, 5) == [[], [], []]
     assert found(5, 6) == found(20, 20) == [[1], [0], [0]]
+
+
+@pytest.mark.parametrize("tile", [1 << 12, 30])
+def test_lines_that_meet_by_chance_are_left_out(monkeypatch, tile):
+    """Made-up lines under shared steps: only those pass that sizes and parity maps let be similar, or whose step is a large one."""
+    monkeypatch.setattr(line_dedup, "TILE", tile)
+    random = np.random.default_rng(1)
+    step, size = random.integers(-20, 20, 800), random.integers(3, 40, 800)
+    parity = random.integers(0, 1 << 62, 800).astype(np.uint64)
+    parity[1::9], size[1::9] = parity[:-1:9] ^ np.uint64(8), size[:-1:9] + 1
+    step[1::9] = step[:-1:9]
+    order = np.lexsort((size, step))
+    step, size, parity = step[order], size[order], parity[order]
+
+    def similar(i: int, j: int) -> bool:
+        both, (low, high) = int(size[i] + size[j]), sorted((int(size[i]), int(size[j])))
+        apart = max(int(parity[i] ^ parity[j]).bit_count(), 1 + (low == high))
+        return 100 * low >= 80 * high and 100 * (both - apart) >= 80 * (both + apart)
+
+    under = [np.flatnonzero(step == x) for x in step]
+    want = [len(rows) > tile or any(i != j and similar(i, j) for j in rows) for i, rows in enumerate(under)]
+    assert line_dedup.possible(step, size, parity, 80).tolist() == want and 0 < sum(want) < 800
